@@ -139,8 +139,12 @@ def minimize_bfgs(
             h = (eye - rho * np.outer(s, y)) @ h @ (eye - rho * np.outer(y, s)) + rho * np.outer(s, s)
         x, f, g = xn, fn, gn
         history.append((it, f, float(np.max(np.abs(g)))))
-        if abs(float(s @ s)) < 1e-32:
-            break
+        if float(np.max(np.abs(s))) < 1e-14:
+            # The step no longer moves the point: as above, the gradient is
+            # only as exact as the sums behind it.
+            gnorm = float(np.max(np.abs(g)))
+            ok = gnorm < NUMERICAL_GTOL
+            return x, f, FitReport(len(history) - 1, evals, gnorm, ok, f, tuple(history))
     gnorm = float(np.max(np.abs(g)))
     return x, f, FitReport(len(history) - 1, evals, gnorm, gnorm < gtol, f, tuple(history))
 

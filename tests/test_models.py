@@ -31,7 +31,8 @@ SPEND = M.SpendModel(p=6.25, q=3.74, v=15.44)
 def test_expected_purchases_values(spark, x, tx, big_t, t, want):
     df = spark.createDataFrame([(x, float(tx), float(big_t))], "frequency long, recency double, tenure double")
     got = df.select(M.expected_purchases_expr(t, PURCHASE)).first()[0]
-    assert got == pytest.approx(want, rel=1e-9)
+    # The expected values are given to ten decimals.
+    assert got == pytest.approx(want, rel=1e-9, abs=5e-11)
 
 
 def test_expected_purchases_near_a_equal_one(spark):
@@ -71,10 +72,10 @@ def test_log_likelihoods_match_duckdb_lgamma(spark, mid_dir):
         f"""
         SELECT customer_id,
           lgamma({r}+x) - lgamma({r}) + {r}*ln({al}) + lgamma({a}+{b}) + lgamma({b}+x) - lgamma({b}) - lgamma({a}+{b}+x)
-          + ln(exp(-({r}+x)*ln({al}+t)) + exp(ln({a}) - ln({b}+x-1) - ({r}+x)*ln({al}+tx))),
+          + greatest(a3, a4) + ln(exp(a3 - greatest(a3, a4)) + exp(a4 - greatest(a3, a4))),
           lgamma({p}*x+{q}) - lgamma({p}*x) - lgamma({q}) + {q}*ln({v}) + ({p}*x-1)*ln(m) + {p}*x*ln(x)
           - ({p}*x+{q})*ln(x*m+{v})
-        FROM c
+        FROM (SELECT *, -({r}+x)*ln({al}+t) AS a3, ln({a}) - ln({b}+x-1) - ({r}+x)*ln({al}+tx) AS a4 FROM c)
         """
     ).fetchall()
     got_bg = {r["customer_id"]: r["ll"] for r in rows}
@@ -99,7 +100,7 @@ def _simulate_bgnbd(rng, n, r, alpha, a, b, horizon):
             last = t
             if rng.random() < p[i]:
                 break
-        out.append((i, x, last, big_t[i]))
+        out.append((i, x, float(last), float(big_t[i])))
     return out
 
 
