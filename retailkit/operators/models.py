@@ -89,20 +89,17 @@ class SpendModel:
 NUMERICAL_GTOL = 1e-5
 
 
-def minimize_bfgs(
-    fg: Callable[[np.ndarray], tuple[float, np.ndarray]],
-    x0: np.ndarray,
-    gtol: float = 1e-8,
-    max_iter: int = 400,
-) -> tuple[np.ndarray, float, FitReport]:
-    """BFGS with a backtracking Armijo line search.
-
-    ``fg`` returns the objective and its gradient at a point; here each call
-    is one Spark job.  Convergence is a largest absolute gradient component
-    below ``gtol``.
+def bfgs_steps(x0: np.ndarray, gtol: float = 1e-8, max_iter: int = 400):
+    """BFGS with a backtracking Armijo line search, as a generator.
+
+    It yields each point to evaluate and expects ``(objective, gradient)``
+    sent back; its return value is ``(x, objective, FitReport)``.  Driving
+    several of these in lockstep lets one Spark aggregate evaluate the
+    points of many independent fits at once.  Convergence is a largest
+    absolute gradient component below ``gtol``.
     """
     x = np.asarray(x0, dtype=float)
-    f, g = fg(x)
+    f, g = yield x
     evals = 1
     h = np.eye(len(x))
     history = [(0, f, float(np.max(np.abs(g))))]
@@ -119,7 +116,7 @@ def minimize_bfgs(
         step, accepted = 1.0, False
         for _ in range(60):
             xn = x + step * p
-            fn, gn = fg(xn)
+            fn, gn = yield xn
             evals += 1
             if np.isfinite(fn) and fn <= f + 1e-4 * step * slope:
                 accepted = True
@@ -149,6 +146,39 @@ def minimize_bfgs(
     return x, f, FitReport(len(history) - 1, evals, gnorm, gnorm < gtol, f, tuple(history))
 
 
+def minimize_bfgs(
+    fg: Callable[[np.ndarray], tuple[float, np.ndarray]],
+    x0: np.ndarray,
+    gtol: float = 1e-8,
+    max_iter: int = 400,
+) -> tuple[np.ndarray, float, FitReport]:
+    """Minimise ``fg`` (objective and gradient at a point) with :func:`bfgs_steps`."""
+    return run_lockstep({0: bfgs_steps(x0, gtol, max_iter)}, lambda points: {k: fg(x) for k, x in points.items()})[0]
+
+
+def run_lockstep(steps: dict, evaluate: Callable[[dict], dict]) -> dict:
+    """Drive several optimiser generators together.
+
+    ``evaluate`` gets ``{key: point}`` for every unfinished optimiser and
+    returns ``{key: (objective, gradient)}``; it is called once per round.
+    Returns ``{key: result}``.
+    """
+    points = {k: next(gen) for k, gen in steps.items()}
+    results = {}
+    while points:
+        values = evaluate(points)
+        following = {}
+        for k, gen in steps.items():
+            if k not in points:
+                continue
+            try:
+                following[k] = gen.send(values[k])
+            except StopIteration as stop:
+                results[k] = stop.value
+        points = following
+    return results
+
+
 # ----------------------------------------------------------------- BG/NBD
 
 
@@ -171,6 +201,9 @@ class _ArrayMath:
 # Largest frequency histogram brought to the driver; beyond it the
 # frequency-only terms are summed by Spark instead.
 MAX_HISTOGRAM_ROWS = 2_000_000
+# Fits run together in one lockstep loop; their parameters are broadcast.
+MAX_GROUPS = 10_000
+GROUP = "_fit_group"
 
 
 def _bgnbd_count_terms(x, r: float, alpha: float, a: float, b: float, lib):
@@ -187,15 +220,19 @@ def _bgnbd_count_terms(x, r: float, alpha: float, a: float, b: float, lib):
     return ll, (d_r, d_alpha, d_a, d_b)
 
 
-def _bgnbd_row_part(x: Column, tx: Column, big_t: Column, r: float, alpha: float, a: float, b: float):
-    """The remaining per-customer term: ``log(exp(A3) + [x > 0] exp(A4))`` and its gradient."""
+def _bgnbd_row_part(x: Column, tx: Column, big_t: Column, r, alpha, a, b):
+    """The remaining per-customer term: ``log(exp(A3) + [x > 0] exp(A4))`` and its gradient.
+
+    The parameters may be numbers or columns (one fit per group).
+    """
+    r, alpha, a, b = (p if isinstance(p, Column) else F.lit(float(p)) for p in (r, alpha, a, b))
     rx = x + r
     log_alpha_t = F.log(big_t + alpha)
     log_alpha_tx = F.log(tx + alpha)
     repeat = x > 0
     xb = F.greatest(x, F.lit(1.0))
     a3 = -rx * log_alpha_t
-    a4 = F.lit(math.log(a)) - F.log(xb + (b - 1)) - rx * log_alpha_tx
+    a4 = F.log(a) - F.log(xb + b - 1) - rx * log_alpha_tx
     top = F.when(repeat, F.greatest(a3, a4)).otherwise(a3)
     e3 = F.exp(a3 - top)
     e4 = F.when(repeat, F.exp(a4 - top)).otherwise(F.lit(0.0))
@@ -205,7 +242,7 @@ def _bgnbd_row_part(x: Column, tx: Column, big_t: Column, r: float, alpha: float
     d_r = -w3 * log_alpha_t - w4 * log_alpha_tx
     d_alpha = -w3 * rx / (big_t + alpha) - w4 * rx / (tx + alpha)
     d_a = w4 / a
-    d_b = -w4 / (xb + (b - 1))
+    d_b = -w4 / (xb + b - 1)
     return ll, (d_r, d_alpha, d_a, d_b)
 
 
@@ -220,7 +257,8 @@ def bgnbd_log_likelihood(
     return df.withColumn("ll", count_ll + row_ll)
 
 
-def _check_inputs(df: DataFrame, x: str, tx: str | None, big_t: str | None, m: str | None) -> dict:
+def _group_checks(df: DataFrame, x: str, tx: str | None, big_t: str | None, m: str | None) -> dict:
+    """Per fit group: row count and counts of rows the models cannot take."""
     xc = F.col(x)
     aggs = [F.count("*").alias("n"), F.count_if(xc.isNull() | (xc < 0) | (xc != F.floor(xc))).alias("bad_x")]
     if big_t:
@@ -231,45 +269,60 @@ def _check_inputs(df: DataFrame, x: str, tx: str | None, big_t: str | None, m: s
         ]
     if m:
         aggs.append(F.count_if(F.col(m).isNull() | (F.col(m) <= 0)).alias("bad_m"))
-    row = df.agg(*aggs).first().asDict()
-    if row["n"] == 0:
-        raise ModelInputError("no customers to fit")
+    rows = df.groupBy(GROUP).agg(*aggs).limit(MAX_GROUPS + 1).collect()
+    if len(rows) > MAX_GROUPS:
+        raise ModelInputError(f"more than {MAX_GROUPS} fits at once")
+    return {r[GROUP]: r.asDict() for r in rows}
+
+
+def _input_error(row: dict | None, needs_time: bool, needs_spend: bool) -> str | None:
+    if not row or row["n"] == 0:
+        return "no customers to fit"
     if row["bad_x"]:
-        raise ModelInputError(f"{row['bad_x']} customers have a negative, fractional or missing frequency")
-    if big_t and row["tx_above_t"]:
-        raise ModelInputError(f"{row['tx_above_t']} customers have recency above tenure")
-    if big_t and row["bad_t"]:
-        raise ModelInputError(f"{row['bad_t']} customers have a missing or negative recency or tenure")
-    if m and row["bad_m"]:
-        raise ModelInputError(f"{row['bad_m']} customers have a non-positive or missing spend")
-    return row
+        return f"{row['bad_x']} customers have a negative, fractional or missing frequency"
+    if needs_time and row["tx_above_t"]:
+        return f"{row['tx_above_t']} customers have recency above tenure"
+    if needs_time and row["bad_t"]:
+        return f"{row['bad_t']} customers have a missing or negative recency or tenure"
+    if needs_time and not row["max_t"] > 0:
+        return "largest tenure is zero"
+    if needs_spend and row["bad_m"]:
+        return f"{row['bad_m']} customers have a non-positive or missing spend"
+    return None
 
 
 class _CountSums:
-    """Sums over customers of terms that depend on a customer only through ``x``.
+    """Sums over customers of terms that depend on a customer only through ``x``, per fit group.
 
-    The frequency histogram has at most about ``sqrt(2 * invoices)`` rows; it
-    is brought to the driver when it has at most ``MAX_HISTOGRAM_ROWS`` rows
-    and summed with NumPy.  A larger one stays a cached Spark table.
+    The frequency histogram has at most about ``sqrt(2 * invoices)`` rows
+    per group; it is brought to the driver when it has at most
+    ``MAX_HISTOGRAM_ROWS`` rows in all and summed with NumPy.  A larger one
+    stays a cached Spark table.
     """
 
     def __init__(self, rows: DataFrame, max_rows: int = MAX_HISTOGRAM_ROWS):
-        self.hist = rows.groupBy("x").agg(F.count("*").cast("double").alias("n_x"))
-        size = self.hist.count()
+        self.hist = rows.groupBy(GROUP, "x").agg(F.count("*").cast("double").alias("n_x"))
+        got = self.hist.limit(max_rows + 1).collect()
         self.local = None
-        if size <= max_rows:
-            got = self.hist.collect()
-            self.local = (np.array([r["x"] for r in got], dtype=float), np.array([r["n_x"] for r in got], dtype=float))
+        if len(got) <= max_rows:
+            by_group: dict = {}
+            for r in got:
+                by_group.setdefault(r[GROUP], []).append((r["x"], r["n_x"]))
+            self.local = {
+                k: (np.array([v[0] for v in vals], dtype=float), np.array([v[1] for v in vals], dtype=float))
+                for k, vals in by_group.items()
+            }
         else:
             self.hist = self.hist.persist()
 
-    def sums(self, terms) -> np.ndarray:
+    def sums(self, key, terms) -> np.ndarray:
         if self.local is not None:
-            xs, ns = self.local
+            xs, ns = self.local[key]
             ll, grads = terms(xs, _ArrayMath)
             return np.array([float(np.sum(ns * ll))] + [float(np.sum(ns * g)) for g in grads])
         ll, grads = terms(F.col("x"), _ColumnMath)
-        row = self.hist.agg(F.sum(ll * F.col("n_x")), *[F.sum(g * F.col("n_x")) for g in grads]).first()
+        part = self.hist.where(F.col(GROUP) == F.lit(key))
+        row = part.agg(F.sum(ll * F.col("n_x")), *[F.sum(g * F.col("n_x")) for g in grads]).first()
         return np.array([float(v) for v in row])
 
     def release(self) -> None:
@@ -286,53 +339,128 @@ def _objective(n: int, penalizer: float, theta: np.ndarray, sums: np.ndarray) ->
     return f, grad_theta * theta
 
 
-def fit_purchase_model(
+def _grouped_sums(rows: DataFrame, points: dict, names: tuple[str, ...], build) -> dict:
+    """One aggregate: per group, the sums of ``build(param columns)`` at that group's point."""
+    spark = rows.sparkSession
+    keys = list(points)
+    if len(keys) == 1:
+        # One fit: the parameters are literals and the sums a global aggregate, no shuffle.
+        (k,) = keys
+        exprs = build(*[F.lit(float(v)) for v in np.exp(points[k])])
+        got = rows.where(F.col(GROUP) == F.lit(k)).agg(*[F.sum(e) for e in exprs]).first()
+        return {k: None if any(v is None for v in got) else np.array(list(got), dtype=float)}
+    params = spark.createDataFrame(
+        [(k, *[float(v) for v in np.exp(points[k])]) for k in keys],
+        ", ".join([f"{GROUP} {rows.schema[GROUP].dataType.simpleString()}"] + [f"_{n} double" for n in names]),
+    )
+    joined = rows.join(F.broadcast(params), GROUP)
+    exprs = build(*[F.col(f"_{n}") for n in names])
+    out = joined.groupBy(GROUP).agg(*[F.sum(e).alias(f"_s{i}") for i, e in enumerate(exprs)]).collect()
+    got = {r[GROUP]: [r[f"_s{i}"] for i in range(len(exprs))] for r in out}
+    return {k: (None if k not in got or any(v is None for v in got[k]) else np.array(got[k], dtype=float)) for k in keys}
+
+
+def _with_group(customers: DataFrame, group: str | None) -> DataFrame:
+    return customers.withColumn(GROUP, F.col(group) if group else F.lit(0))
+
+
+def fit_purchase_models(
     customers: DataFrame,
-    penalizer: float = 0.001,
+    penalizers: dict | float = 0.001,
+    group: str | None = None,
     frequency: str = "frequency",
     recency: str = "recency",
     tenure: str = "tenure",
     gtol: float = 1e-8,
     max_iter: int = 400,
-) -> PurchaseModel:
-    """Penalised maximum-likelihood BG/NBD fit on ``frequency``, ``recency``, ``tenure``.
-
-    Each optimiser step is one Spark aggregate of the recency-dependent term
-    over the customers plus a sum over the frequency histogram.  Raises
-    :class:`ModelInputError` on empty input or recency above tenure and
-    :class:`ConvergenceError` when BFGS stops short of its tolerance.
+) -> dict:
+    """Penalised maximum-likelihood BG/NBD fits, one per value of ``group``, run together.
+
+    ``penalizers`` maps a group to its penalty weight (or is one weight for
+    all).  Each optimiser round is one Spark aggregate of the
+    recency-dependent term over the customers of every unfinished fit, plus
+    sums over the small frequency histogram.  Returns ``{group: model}``,
+    where a fit that cannot run or does not converge maps to the error.
     """
-    checks = _check_inputs(customers, frequency, recency, tenure, None)
-    scale = float(checks["max_t"])
-    if not scale > 0:
-        raise ModelInputError("largest tenure is zero")
-    n = int(checks["n"])
-    data = customers.select(
+    data = _with_group(customers, group)
+    checks = _group_checks(data, frequency, recency, tenure, None)
+    models: dict = {}
+    scales = {}
+    for k, row in checks.items():
+        err = _input_error(row, True, False)
+        if err:
+            models[k] = ModelInputError(err)
+        else:
+            scales[k] = float(row["max_t"])
+    if not scales:
+        return models
+    scale_table = data.sparkSession.createDataFrame(
+        list(scales.items()), f"{GROUP} {data.schema[GROUP].dataType.simpleString()}, _scale double"
+    )
+    scaled = data.join(F.broadcast(scale_table), GROUP).select(
+        GROUP,
         F.col(frequency).cast("double").alias("x"),
-        (F.col(recency) / scale).alias("tx"),
-        (F.col(tenure) / scale).alias("T"),
+        (F.col(recency) / F.col("_scale")).alias("tx"),
+        (F.col(tenure) / F.col("_scale")).alias("T"),
     )
-    with cached(data) as rows:
+    penalty = (lambda k: penalizers[k]) if isinstance(penalizers, dict) else (lambda k: float(penalizers))
+    with cached(scaled) as rows:
         counts = _CountSums(rows)
 
-        def fg(u: np.ndarray) -> tuple[float, np.ndarray]:
-            theta = np.exp(u)
-            ll, grads = _bgnbd_row_part(F.col("x"), F.col("tx"), F.col("T"), *theta)
-            out = rows.agg(F.sum(ll), *[F.sum(g) for g in grads]).first()
-            if any(v is None for v in out):
-                return math.inf, np.zeros(4)
-            row_sums = np.array([float(v) for v in out])
-            count_sums = counts.sums(lambda x, lib: _bgnbd_count_terms(x, *theta, lib))
-            return _objective(n, penalizer, theta, row_sums + count_sums)
+        def evaluate(points: dict) -> dict:
+            row_sums = _grouped_sums(
+                rows,
+                points,
+                ("r", "alpha", "a", "b"),
+                lambda r, al, a, b: (lambda ll, gr: (ll, *gr))(
+                    *_bgnbd_row_part(F.col("x"), F.col("tx"), F.col("T"), r, al, a, b)
+                ),
+            )
+            out = {}
+            for k, u in points.items():
+                theta = np.exp(u)
+                if row_sums[k] is None:
+                    out[k] = (math.inf, np.zeros(4))
+                    continue
+                total = row_sums[k] + counts.sums(k, lambda x, lib: _bgnbd_count_terms(x, *theta, lib))
+                out[k] = _objective(int(checks[k]["n"]), penalty(k), theta, total)
+            return out
 
         try:
-            u, f, report = minimize_bfgs(fg, np.zeros(4), gtol, max_iter)
+            results = run_lockstep({k: bfgs_steps(np.zeros(4), gtol, max_iter) for k in scales}, evaluate)
         finally:
             counts.release()
-    if not report.converged:
-        raise ConvergenceError(f"BG/NBD fit did not converge: {report}")
-    r, alpha_s, a, b = np.exp(u)
-    return PurchaseModel(float(r), float(alpha_s * scale), float(a), float(b), float(f), report)
+    for k, (u, f, report) in results.items():
+        if not report.converged:
+            models[k] = ConvergenceError(f"BG/NBD fit did not converge: {report}")
+            continue
+        r, alpha_s, a, b = np.exp(u)
+        models[k] = PurchaseModel(float(r), float(alpha_s * scales[k]), float(a), float(b), float(f), report)
+    return models
+
+
+def _single(models: dict):
+    model = models.get(0, ModelInputError("no customers to fit"))
+    if isinstance(model, Exception):
+        raise model
+    return model
+
+
+def fit_purchase_model(
+    customers: DataFrame,
+    penalizer: float = 0.001,
+    frequency: str = "frequency",
+    recency: str = "recency",
+    tenure: str = "tenure",
+    gtol: float = 1e-8,
+    max_iter: int = 400,
+) -> PurchaseModel:
+    """Penalised maximum-likelihood BG/NBD fit on ``frequency``, ``recency``, ``tenure``.
+
+    Raises :class:`ModelInputError` on empty input or recency above tenure
+    and :class:`ConvergenceError` when BFGS stops short of its tolerance.
+    """
+    return _single(fit_purchase_models(customers, penalizer, None, frequency, recency, tenure, gtol, max_iter))
 
 
 # ------------------------------------------------------------ Gamma-Gamma
@@ -349,62 +477,102 @@ def _gg_count_terms(x, p: float, q: float, v: float, lib):
     return ll, (d_p, d_q, d_v)
 
 
+def _gg_row_part(x: Column, m: Column, p, q, v):
+    """Per-customer Gamma-Gamma terms that involve the spend, and their gradient."""
+    log_xmv = F.log(x * m + v)
+    ll = (x * p - 1) * F.log(m) - (x * p + q) * log_xmv
+    return ll, (x * (F.log(m) - log_xmv), -log_xmv, -(x * p + q) / (x * m + v))
+
+
 def gamma_gamma_log_likelihood(df: DataFrame, model: SpendModel, frequency="frequency", monetary="monetary") -> DataFrame:
     """Per-customer Gamma-Gamma log-likelihood column ``ll``."""
     x = F.col(frequency).cast("double")
     m = F.col(monetary)
     count_ll, _ = _gg_count_terms(x, model.p, model.q, model.v, _ColumnMath)
-    rest = (x * model.p - 1) * F.log(m) - (x * model.p + model.q) * F.log(x * m + model.v)
+    rest, _ = _gg_row_part(x, m, F.lit(model.p), F.lit(model.q), F.lit(model.v))
     return df.withColumn("ll", count_ll + rest)
 
 
-def fit_spend_model(
+def fit_spend_models(
     customers: DataFrame,
-    penalizer: float = 0.01,
+    penalizers: dict | float = 0.01,
+    group: str | None = None,
     frequency: str = "frequency",
     monetary: str = "monetary",
     gtol: float = 1e-8,
     max_iter: int = 400,
-) -> SpendModel:
-    """Penalised maximum-likelihood Gamma-Gamma fit on frequency and spend per invoice.
+) -> dict:
+    """Penalised maximum-likelihood Gamma-Gamma fits, one per value of ``group``, run together.
 
-    Only four sums over the customers depend on the parameters (through
-    ``v``); each optimiser step computes them in one aggregate.  ``q`` is not
-    constrained; a fitted ``q <= 1`` is logged as a warning, since the
-    population mean spend ``p v / (q - 1)`` is then undefined.
+    Returns ``{group: model or error}``.  ``q`` is not constrained; a fitted
+    ``q <= 1`` is logged as a warning, since the population mean spend
+    ``p v / (q - 1)`` is then undefined.
     """
-    checks = _check_inputs(customers, frequency, None, None, monetary)
-    n = int(checks["n"])
-    data = customers.select(F.col(frequency).cast("double").alias("x"), F.col(monetary).alias("m"))
-    with cached(data) as rows:
+    data = _with_group(customers, group)
+    checks = _group_checks(data, frequency, None, None, monetary)
+    models: dict = {}
+    ok = []
+    for k, row in checks.items():
+        err = _input_error(row, False, True)
+        if err:
+            models[k] = ModelInputError(err)
+        else:
+            ok.append(k)
+    if not ok:
+        return models
+    prepared = data.where(F.col(GROUP).isin(ok)).select(
+        GROUP, F.col(frequency).cast("double").alias("x"), F.col(monetary).alias("m")
+    )
+    penalty = (lambda k: penalizers[k]) if isinstance(penalizers, dict) else (lambda k: float(penalizers))
+    with cached(prepared) as rows:
         counts = _CountSums(rows)
 
-        def fg(u: np.ndarray) -> tuple[float, np.ndarray]:
-            p, q, v = theta = np.exp(u)
-            x, m = F.col("x"), F.col("m")
-            log_xmv = F.log(x * m + float(v))
-            out = rows.agg(
-                F.sum((x * p - 1) * F.log(m) - (x * p + q) * log_xmv),
-                F.sum(x * (F.log(m) - log_xmv)),
-                F.sum(-log_xmv),
-                F.sum(-(x * p + q) / (x * m + float(v))),
-            ).first()
-            if any(o is None for o in out):
-                return math.inf, np.zeros(3)
-            row_sums = np.array([float(o) for o in out])
-            count_sums = counts.sums(lambda x, lib: _gg_count_terms(x, p, q, v, lib))
-            return _objective(n, penalizer, theta, row_sums + count_sums)
+        def evaluate(points: dict) -> dict:
+            row_sums = _grouped_sums(
+                rows,
+                points,
+                ("p", "q", "v"),
+                lambda p, q, v: (lambda ll, gr: (ll, *gr))(*_gg_row_part(F.col("x"), F.col("m"), p, q, v)),
+            )
+            out = {}
+            for k, u in points.items():
+                theta = np.exp(u)
+                if row_sums[k] is None:
+                    out[k] = (math.inf, np.zeros(3))
+                    continue
+                total = row_sums[k] + counts.sums(k, lambda x, lib: _gg_count_terms(x, *theta, lib))
+                out[k] = _objective(int(checks[k]["n"]), penalty(k), theta, total)
+            return out
 
         try:
-            u, f, report = minimize_bfgs(fg, np.zeros(3), gtol, max_iter)
+            results = run_lockstep({k: bfgs_steps(np.zeros(3), gtol, max_iter) for k in ok}, evaluate)
         finally:
             counts.release()
-    if not report.converged:
-        raise ConvergenceError(f"Gamma-Gamma fit did not converge: {report}")
-    p, q, v = (float(t) for t in np.exp(u))
-    if q <= 1:
-        log.warning("spend model q = %.5f <= 1: the population mean spend is undefined", q)
-    return SpendModel(p, q, v, float(f), report)
+    for k, (u, f, report) in results.items():
+        if not report.converged:
+            models[k] = ConvergenceError(f"Gamma-Gamma fit did not converge: {report}")
+            continue
+        p, q, v = (float(t) for t in np.exp(u))
+        if q <= 1:
+            log.warning("spend model q = %.5f <= 1: the population mean spend is undefined", q)
+        models[k] = SpendModel(p, q, v, float(f), report)
+    return models
+
+
+def fit_spend_model(
+    customers: DataFrame,
+    penalizer: float = 0.01,
+    frequency: str = "frequency",
+    monetary: str = "monetary",
+    gtol: float = 1e-8,
+    max_iter: int = 400,
+) -> SpendModel:
+    """Penalised maximum-likelihood Gamma-Gamma fit on frequency and spend per invoice.
+
+    Only four sums over the customers depend on the parameters through
+    ``v``; each optimiser step computes them in one aggregate.
+    """
+    return _single(fit_spend_models(customers, penalizer, None, frequency, monetary, gtol, max_iter))
 
 
 # ---------------------------------------------------------------- scoring
