@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import any_null, contains_marker, exact_money
 from ..schema import LINE_COLUMNS
 from .deliveries import deliveries
+from ..session import path_exists
 from .joins import join_small
 
 LEDGER_SCHEMA = "batch_id long, arrived_at timestamp_ntz, attempt string, committed_at timestamp_ntz"
@@ -42,13 +43,6 @@ BASE_BATCH = -1
 MAX_DELIVERIES = 1_000_000
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 class _Ledger:
     """Committed deliveries of one table folder."""
 
@@ -57,7 +51,7 @@ class _Ledger:
         self.path = os.path.join(root, "_ledger")
 
     def read(self) -> DataFrame:
-        if not _exists(self.spark, self.path):
+        if not path_exists(self.spark, self.path):
             return self.spark.createDataFrame([], LEDGER_SCHEMA)
         return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.path)
 
@@ -251,7 +245,7 @@ class CustomerTable:
 
     def _versions(self) -> DataFrame:
         schema = "version long, attempt string"
-        if not _exists(self.spark, self.versions_path):
+        if not path_exists(self.spark, self.versions_path):
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(self.versions_path)
 
