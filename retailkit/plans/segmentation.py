@@ -165,3 +165,46 @@ def rfm_customer_count_row(rfm_customers: DataFrame, clv_customers: DataFrame) -
     return rfm_customers.agg(F.count("*").alias("rfm_customers")).crossJoin(
         clv_customers.agg(F.count("*").alias("clv_customers"))
     )
+
+
+# Rank accuracy of the approximate edges: each is within n / APPROX_ACCURACY
+# positions of the exact one.
+APPROX_ACCURACY = 10_000
+
+
+def approx_rfm_scores_table(customers: DataFrame, accuracy: int = APPROX_ACCURACY) -> DataFrame:
+    """Quintile scores from ``percentile_approx`` edges for recency and monetary.
+
+    The edges come from one aggregate of bounded sketches instead of exact
+    order statistics, so a few customers next to an edge may land one score
+    off.  The frequency score still uses the exact tie-free rank.
+    """
+    from ..operators.ranking import global_row_number
+
+    inner = [0.2, 0.4, 0.6, 0.8]
+    row = customers.agg(
+        F.percentile_approx(F.col("recency").cast("double"), inner, accuracy).alias("r"),
+        F.percentile_approx("monetary", inner, accuracy).alias("m"),
+        F.count("*").alias("n"),
+    ).first()
+    n = row["n"]
+    ranked = global_row_number(customers, ["frequency", "customer_id"], "frequency_rank", rows=n)
+    recency_bin, monetary_bin = F.lit(1), F.lit(1)
+    for e in row["r"] or []:
+        recency_bin = recency_bin + (F.col("recency") > F.lit(float(e))).cast("int")
+    for e in row["m"] or []:
+        monetary_bin = monetary_bin + (F.col("monetary") > F.lit(float(e))).cast("int")
+    return ranked.select(
+        "customer_id",
+        "recency",
+        "frequency",
+        "monetary",
+        (F.lit(6) - recency_bin).cast("int").alias("recency_score"),
+        R.frequency_score_expr("frequency_rank", n).alias("frequency_score"),
+        monetary_bin.cast("int").alias("monetary_score"),
+    )
+
+
+def approx_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """RFM scores with approximate recency and monetary edges, for very large customer tables."""
+    return approx_rfm_scores_table(_metrics(spark, folder))
