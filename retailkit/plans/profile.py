@@ -16,13 +16,25 @@ from ..sources import sinks
 from ..sources import tables as S
 
 
+def _medians_from(describe: DataFrame, cols: tuple[str, ...] = ("price", "quantity")) -> DataFrame:
+    """The ``column_medians`` row taken from the exact ``p50`` of a ``describe_numeric`` table.
+
+    ``describe_numeric`` already holds its few rows on the driver, so this
+    saves a second pass of exact order statistics over the lines.
+    """
+    p50 = {r["column_name"]: r["p50"] for r in describe.collect()}
+    schema = ", ".join(f"{c}_median double" for c in cols)
+    return describe.sparkSession.createDataFrame([tuple(p50[c] for c in cols)], schema)
+
+
 def profiles(lines: DataFrame) -> dict[str, DataFrame]:
     """Every profile of the raw lines, by name; product profiles use complete lines."""
     complete = drop_incomplete(lines)
+    describe = P.describe_numeric(lines, ["quantity", "price", "customer_id"])
     return {
-        "describe_numeric": P.describe_numeric(lines, ["quantity", "price", "customer_id"]),
+        "describe_numeric": describe,
         "column_means": P.column_means(lines),
-        "column_medians": P.column_medians(lines),
+        "column_medians": _medians_from(describe),
         "price_histogram": P.histogram(lines, "price", 50, 1000.0),
         "null_counts": P.null_counts(lines),
         "distinct_products": P.distinct_count(complete, "description", "products"),
