@@ -38,8 +38,8 @@ from .joins import join_small
 LEDGER_SCHEMA = "batch_id long, arrived_at timestamp_ntz, attempt string, committed_at timestamp_ntz"
 # The rows of the initial line table are recorded under this batch id.
 BASE_BATCH = -1
-# Deliveries in one input that may be planned at once; the plan is made on
-# the driver from the per-delivery table, which has a few rows per day.
+# Deliveries in one input that may be applied at once; the chosen
+# (batch, arrival) pairs come to the driver, a few per day.
 MAX_DELIVERIES = 1_000_000
 
 
@@ -67,9 +67,13 @@ class _Ledger:
             .drop("_n")
         )
 
-    def applied(self) -> dict[int, dt.datetime | None]:
-        """``batch_id -> earliest committed arrival``; one entry per batch."""
-        return {r["batch_id"]: r["arrived_at"] for r in self.effective().collect()}
+    def applied(self) -> DataFrame:
+        """``batch_id, arrived_at``: the earliest committed arrival of every batch."""
+        return self.effective().select("batch_id", "arrived_at")
+
+    def has_base(self) -> bool:
+        """Whether the initial line table is committed."""
+        return bool(self.read().where(F.col("batch_id") == BASE_BATCH).limit(1).collect())
 
     def commit(self, entries: list[tuple[int, dt.datetime | None]], attempt: str) -> None:
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
@@ -77,24 +81,26 @@ class _Ledger:
         self.spark.createDataFrame(rows, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
 
 
-def plan_deliveries(
-    arriving: DataFrame, applied: dict[int, dt.datetime | None]
-) -> list[tuple[int, dt.datetime]]:
+def plan_deliveries(arriving: DataFrame, applied: DataFrame) -> list[tuple[int, dt.datetime]]:
     """``(batch_id, arrived_at)`` of the deliveries of ``arriving`` that should be applied.
 
-    For each batch: its earliest delivery in ``arriving``, unless the ledger
-    already holds a delivery of that batch that arrived no later.
+    For each batch: its earliest delivery in ``arriving``, unless ``applied``
+    (``batch_id, arrived_at`` from the ledger) already holds a delivery of
+    that batch that arrived no later.  The comparison with the ledger is a
+    join, so the ledger's history never comes to the driver; only the chosen
+    deliveries do.
     """
     per = deliveries(arriving).groupBy("batch_id").agg(F.min("arrived_at").alias("arrived_at"))
-    rows = per.limit(MAX_DELIVERIES + 1).collect()
+    done = applied.select(
+        F.col("batch_id").alias("_b"), F.col("arrived_at").alias("_done"), F.lit(True).alias("_known")
+    )
+    todo = per.join(done, F.col("batch_id") == F.col("_b"), "left").where(
+        F.col("_known").isNull() | (F.col("_done").isNotNull() & (F.col("arrived_at") < F.col("_done")))
+    )
+    rows = todo.select("batch_id", "arrived_at").limit(MAX_DELIVERIES + 1).collect()
     if len(rows) > MAX_DELIVERIES:
         raise ValueError(f"more than {MAX_DELIVERIES} batches in one input; apply it in parts")
-    out = []
-    for r in rows:
-        done = applied.get(r["batch_id"], "missing")
-        if done == "missing" or (done is not None and r["arrived_at"] < done):
-            out.append((r["batch_id"], r["arrived_at"]))
-    return sorted(out)
+    return sorted((r["batch_id"], r["arrived_at"]) for r in rows)
 
 
 def _select_deliveries(arriving: DataFrame, chosen: list[tuple[int, dt.datetime]]) -> DataFrame:
@@ -108,11 +114,12 @@ def _committed_rows(rows: DataFrame, attempts: DataFrame) -> DataFrame:
     """Rows whose (attempt, batch) is the committed delivery of their batch.
 
     ``attempts`` has one row per batch (``attempt``, ``_b``), so the join
-    never multiplies rows; it is a broadcast of the ledger, one row per batch.
+    never multiplies rows.  The ledger grows by one row per delivered batch,
+    so it is broadcast only while its row count is under the limit.
     """
-    a = F.broadcast(attempts.withColumnRenamed("attempt", "_attempt"))
+    a = attempts.withColumnRenamed("attempt", "_attempt")
     cond = (F.col("attempt") == F.col("_attempt")) & F.col("batch_id").eqNullSafe(F.col("_b"))
-    return rows.join(a, cond, "left_semi")
+    return join_small(rows, a, cond, "left_semi")
 
 
 def _new_attempt() -> str:
@@ -130,7 +137,7 @@ class LineTable:
 
     def load_base(self, lines: DataFrame) -> bool:
         """Write the initial line table once; returns False when it is already committed."""
-        if BASE_BATCH in self.ledger.applied():
+        if self.ledger.has_base():
             return False
         attempt = _new_attempt()
         rows = lines.select(F.lit(None).cast("long").alias("batch_id"), *LINE_COLUMNS)
@@ -288,7 +295,7 @@ class CustomerTable:
 
     def load_base(self, lines: DataFrame) -> bool:
         """Load the initial line table once; returns False when it is already committed."""
-        if BASE_BATCH not in self.ledger.applied():
+        if not self.ledger.has_base():
             attempt = _new_attempt()
             self._write_contrib(lines.withColumn("batch_id", F.lit(None).cast("long")), attempt)
             self.ledger.commit([(BASE_BATCH, None)], attempt)
@@ -315,7 +322,7 @@ class CustomerTable:
     def read(self) -> DataFrame:
         """The current customer table: for each customer its row in the latest committed version."""
         committed = self._versions().select("version").distinct()
-        rows = self.spark.read.parquet(self.customers_path).join(F.broadcast(committed), "version")
+        rows = join_small(self.spark.read.parquet(self.customers_path), committed, "version")
         latest = rows.groupBy("customer_id").agg(
             F.max_by(F.struct(*[c for c in CUSTOMER_COLUMNS if c != "customer_id"]), "version").alias("r")
         )
