@@ -1,85 +1,44 @@
 """Daily deliveries read as a stream: repeated deliveries dropped, counted rows landed once.
 
-``counted_stream`` turns a stream of delivered lines into the rows that
-count: a stateful step keyed by ``batch_id`` remembers when each batch was
-first delivered and drops the rows of every later delivery of it; rows with
-a null line column or a capital ``C`` in the invoice are dropped; each row
-is flagged ``late`` when it arrived more than the lateness allowance after
-the end of its invoice day.
-
-``DeliveryStream`` runs that stream into a Parquet file sink with a
-checkpoint, so a stopped run resumes without losing or repeating a delivery,
-and keeps two tables derived from what was landed: per-customer activity,
-and daily revenue of the on-time rows, where a day is emitted once it has
-closed (the latest arrival landed is past the end of that day plus the
-allowance) and late rows go to their own table.
-
-The state of a batch is one timestamp.  Within one micro-batch the rows of a
-batch go to one task, so micro-batches are bounded with ``max_files``; the
-task streams its rows and buffers only the earliest delivery it has seen.
+``DeliveryStream`` reads delivered lines as a file stream and lands, in each
+micro-batch, the rows that may belong to the first delivery of their batch:
+the rows whose ``arrived_at`` equals the earliest arrival of that batch seen
+so far, including this micro-batch.  Every micro-batch is plain Spark work
+(``foreachBatch``): the earliest arrivals are an aggregate per batch and a
+join, so a delivery that holds a third of all rows is still spread over
+every task, and nothing about it is buffered in one place.
+
+Landing is exactly once across stops and replays.  A micro-batch writes its
+rows to a fresh ``attempt=<id>`` folder and then appends one commit file to
+``_commits`` (``epoch, attempt, batch_id, first_arrived_at``); the append is
+the commit.  A replayed micro-batch whose epoch is already committed is
+skipped, and the rows of an attempt that never committed are never read.
+
+Readers keep, for each batch, only the rows at its earliest committed
+arrival.  So a delivery split over several micro-batches lands whole, a
+repeated delivery adds nothing, and an earlier delivery that lands after a
+later one replaces it.  From those rows the stream keeps two tables:
+per-customer activity, and daily revenue of the on-time rows.  A day is
+emitted once it has closed (the latest arrival landed is past the end of
+that day plus the allowance), and late rows go to their own table.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import os
-from collections.abc import Iterator
+import uuid
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..functions.columns import any_null, contains_marker, money_sum
+from ..operators.joins import join_small
 from ..schema import ARRIVING_SCHEMA, LINE_COLUMNS
 from ..session import path_exists
 
 LATENESS_DAYS = 3
-STATE_SCHEMA = "first_arrived_us long"
-
-
-def _micros(ts: pd.Series) -> pd.Series:
-    return ts.astype("datetime64[us]").astype("int64")
-
-
-def _first_delivery(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Rows of the first delivery of one batch; later deliveries are dropped.
-
-    When the batch is already known, rows stream through against the stored
-    arrival.  Otherwise only the rows of the earliest arrival seen so far
-    are buffered until the group ends.
-    """
-    if state.exists:
-        (first,) = state.get
-        for chunk in chunks:
-            kept = chunk[_micros(chunk["arrived_at"]) <= first]
-            if len(kept):
-                yield kept
-        return
-    best, buffered = None, []
-    for chunk in chunks:
-        times = _micros(chunk["arrived_at"])
-        low = int(times.min())
-        if best is None or low < best:
-            best, buffered = low, []
-        part = chunk[times == best]
-        if len(part):
-            buffered.append(part)
-    if best is not None:
-        state.update((best,))
-        yield from buffered
-
-
-def first_delivery_stream(stream: DataFrame) -> DataFrame:
-    """The rows of each batch's first delivery, from a stream of delivered lines."""
-    return stream.groupBy("batch_id").applyInPandasWithState(
-        _first_delivery,
-        outputStructType=ARRIVING_SCHEMA,
-        stateStructType=STATE_SCHEMA,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
+COMMIT_SCHEMA = "epoch long, attempt string, batch_id long, first_arrived_at timestamp_ntz"
 
 
 def closes_at(invoice_ts: Column, lateness_days: int = LATENESS_DAYS) -> Column:
@@ -93,11 +52,6 @@ def counted_rows(first_rows: DataFrame, lateness_days: int = LATENESS_DAYS) -> D
     return kept.withColumn("late", F.col("arrived_at") > closes_at(F.col("invoice_ts"), lateness_days))
 
 
-def counted_stream(stream: DataFrame, lateness_days: int = LATENESS_DAYS) -> DataFrame:
-    """Rows that count, with ``late``, from a stream of delivered lines."""
-    return counted_rows(first_delivery_stream(stream), lateness_days)
-
-
 def customer_activity(counted: DataFrame) -> DataFrame:
     """Per customer: latest invoice time, distinct invoices and spend; late rows count too."""
     return counted.groupBy("customer_id").agg(
@@ -118,18 +72,20 @@ def daily_revenue(counted: DataFrame) -> DataFrame:
 
 
 class DeliveryStream:
-    """A restartable stream of deliveries into a landed table of counted rows.
+    """A restartable stream of deliveries into a landed table of first-delivery rows.
 
-    Layout under ``root``: ``counted`` (the file sink, partitioned by
-    ``late``), ``_checkpoint`` (the stream's offsets and state) and ``days``
-    (daily revenue rows appended as each day closes, with ``emitted_at``).
+    Layout under ``root``: ``rows`` (landed rows in ``attempt=<id>``
+    folders), ``_commits`` (one file per committed micro-batch),
+    ``_checkpoint`` (the stream's source offsets) and ``days`` (daily revenue
+    rows appended as each day closes, with ``emitted_at``).
     """
 
     def __init__(self, spark: SparkSession, root: str, lateness_days: int = LATENESS_DAYS):
         self.spark = spark
         self.root = root
         self.lateness_days = lateness_days
-        self.counted_path = os.path.join(root, "counted")
+        self.rows_path = os.path.join(root, "rows")
+        self.commits_path = os.path.join(root, "_commits")
         self.checkpoint = os.path.join(root, "_checkpoint")
         self.days_path = os.path.join(root, "days")
 
@@ -143,15 +99,55 @@ class DeliveryStream:
             reader = reader.option("maxFilesPerTrigger", max_files)
         return reader.parquet(folder)
 
+    def _commits(self) -> DataFrame:
+        if not path_exists(self.spark, self.commits_path):
+            return self.spark.createDataFrame([], COMMIT_SCHEMA)
+        return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path)
+
+    def _earliest(self) -> DataFrame:
+        """``batch_id, first_arrived_at``: the earliest committed arrival of every batch."""
+        return (
+            self._commits()
+            .where(F.col("batch_id").isNotNull())
+            .groupBy("batch_id")
+            .agg(F.min("first_arrived_at").alias("first_arrived_at"))
+        )
+
+    def land(self, batch: DataFrame, epoch: int) -> None:
+        """Land one micro-batch: the rows at the earliest arrival of their batch so far."""
+        if self._commits().where(F.col("epoch") == epoch).limit(1).collect():
+            return
+        now = batch.groupBy("batch_id").agg(F.min("arrived_at").alias("_now"))
+        known = self._earliest().withColumnRenamed("first_arrived_at", "_known")
+        firsts = join_small(now, known, "batch_id", "left").select(
+            F.col("batch_id").alias("_b"), F.least("_now", "_known").alias("_first")
+        )
+        cond = (F.col("batch_id") == F.col("_b")) & (F.col("arrived_at") == F.col("_first"))
+        kept = join_small(batch, firsts, cond, "inner").select(*ARRIVING_SCHEMA.fieldNames())
+        attempt = uuid.uuid4().hex
+        kept.withColumn("attempt", F.lit(attempt)).write.mode("append").partitionBy("attempt").parquet(self.rows_path)
+        # The commit: this epoch's attempt and the earliest arrival of every
+        # batch it saw (one marker row when it saw none).
+        marker = self.spark.createDataFrame([(None, None)], "_b long, _first timestamp_ntz")
+        (
+            firsts.unionByName(marker)
+            .select(
+                F.lit(epoch).cast("long").alias("epoch"),
+                F.lit(attempt).alias("attempt"),
+                F.col("_b").alias("batch_id"),
+                F.col("_first").alias("first_arrived_at"),
+            )
+            .coalesce(1)
+            .write.mode("append")
+            .parquet(self.commits_path)
+        )
+
     def run(self, folder: str, glob: str = "*.parquet", max_files: int | None = None, timeout: float = 3600) -> None:
         """Process every delivery file available now, then emit the days that closed."""
-        counted = counted_stream(self.source(folder, glob, max_files), self.lateness_days)
         query = (
-            counted.writeStream.format("parquet")
-            .option("path", self.counted_path)
+            self.source(folder, glob, max_files)
+            .writeStream.foreachBatch(self.land)
             .option("checkpointLocation", self.checkpoint)
-            .partitionBy("late")
-            .outputMode("append")
             .trigger(availableNow=True)
             .start()
         )
@@ -163,12 +159,19 @@ class DeliveryStream:
                 query.stop()
         self.emit_closed_days()
 
+    def first_rows(self) -> DataFrame:
+        """Every committed row of the first delivery of its batch."""
+        if not path_exists(self.spark, self.rows_path):
+            return self.spark.createDataFrame([], ARRIVING_SCHEMA)
+        attempts = self._commits().select("attempt").distinct()
+        rows = join_small(self.spark.read.parquet(self.rows_path), attempts, "attempt", "left_semi")
+        earliest = self._earliest().withColumnRenamed("batch_id", "_b")
+        cond = (F.col("batch_id") == F.col("_b")) & (F.col("arrived_at") == F.col("first_arrived_at"))
+        return join_small(rows, earliest, cond, "left_semi").select(*ARRIVING_SCHEMA.fieldNames())
+
     def counted(self) -> DataFrame:
         """Every counted row landed so far, with ``late``."""
-        schema = T.StructType([*ARRIVING_SCHEMA.fields, T.StructField("late", T.BooleanType())])
-        if not path_exists(self.spark, self.counted_path):
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.counted_path)
+        return counted_rows(self.first_rows(), self.lateness_days)
 
     def late_rows(self) -> DataFrame:
         """The side table of rows that arrived after their day closed."""

@@ -53,3 +53,34 @@ def test_stream_of_delivery_files_survives_a_restart(spark, small_dir, scratch):
     assert emitted.count() == emitted.select("day").distinct().count() >= early
     latest = stream.counted().agg(F.max("arrived_at")).first()[0]
     assert emitted.where(D.closes_at(F.col("day")) >= F.lit(latest)).count() == 0
+
+
+def test_split_late_and_replayed_deliveries_land_once(spark, small_dir, scratch):
+    arriving = S.arriving(spark, small_dir)
+    repeated = (
+        arriving.select("batch_id", "arrived_at").distinct().groupBy("batch_id").count().where("count > 1")
+        .orderBy("batch_id").limit(3).collect()
+    )
+    assert repeated, "the table has batches delivered more than once"
+    subset = arriving.where(F.col("batch_id").isin([r["batch_id"] for r in repeated]))
+    source = os.path.join(scratch, "landing")
+    # Later deliveries land first, each as two files, one file per micro-batch.
+    rows = subset.select("batch_id", "arrived_at").distinct().orderBy(F.col("arrived_at").desc()).collect()
+    for i, r in enumerate(rows):
+        part = subset.where((F.col("batch_id") == r["batch_id"]) & (F.col("arrived_at") == r["arrived_at"]))
+        part.repartition(2).write.parquet(os.path.join(source, f"delivery-{i:04d}"))
+    stream = D.DeliveryStream(spark, os.path.join(scratch, "stream"))
+    stream.run(source, "*.parquet", max_files=1)
+    want = first_deliveries(subset).collect()
+    assert_same_rows(stream.first_rows(), want)
+    # A replayed micro-batch adds nothing; rows of an attempt that never committed are not read.
+    committed = stream._commits().agg(F.max("epoch")).first()[0]
+    stream.land(subset, committed)
+    subset.withColumn("attempt", F.lit("never-committed")).write.mode("append").partitionBy("attempt").parquet(
+        stream.rows_path
+    )
+    assert_same_rows(stream.first_rows(), want)
+    # A repeat of every delivery an hour later, in a new micro-batch, adds nothing either.
+    again = subset.withColumn("arrived_at", F.col("arrived_at") + F.expr("INTERVAL 1 HOUR"))
+    stream.land(again, committed + 1)
+    assert_same_rows(stream.first_rows(), want)
