@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import elapsed_days, money_sum, timestamp_literal
@@ -239,6 +239,23 @@ def rfm_segment_summary(rfm: DataFrame) -> DataFrame:
     return rfm.groupBy("segment").agg(*aggs)
 
 
+def segment_revenue_share(rfm: DataFrame) -> DataFrame:
+    """Per segment: customers, their total spend, and both as shares of all customers.
+
+    The totals are a window over the per-segment table, which has at most one
+    row per two-digit code (25), so the single window partition stays tiny.
+    """
+    per = rfm.groupBy("segment").agg(F.count("*").alias("customers"), F.sum("monetary").alias("revenue"))
+    everyone = Window.partitionBy()
+    return per.select(
+        "segment",
+        "customers",
+        "revenue",
+        (F.col("customers") / F.sum("customers").over(everyone)).alias("customer_share"),
+        (F.col("revenue") / F.sum("revenue").over(everyone)).alias("revenue_share"),
+    )
+
+
 def segment_members(rfm: DataFrame, segment: str = "loyal_customers") -> DataFrame:
     """Ids of the customers in ``segment``, in a column named after the segment."""
     return rfm.filter(F.col("segment") == F.lit(segment)).select(

@@ -130,6 +130,11 @@ def rfm_segment_summary(spark: SparkSession, folder: str) -> DataFrame:
     return R.rfm_segment_summary(rfm_segmentation_table(spark, folder))
 
 
+def segment_revenue_share(spark: SparkSession, folder: str) -> DataFrame:
+    """How many customers and how much spend each segment holds, as counts and shares."""
+    return R.segment_revenue_share(rfm_segmentation_table(spark, folder))
+
+
 def segment_members(spark: SparkSession, folder: str, segment: str = "loyal_customers") -> DataFrame:
     """Ids of the customers in one segment."""
     return R.segment_members(rfm_segmentation_table(spark, folder), segment)

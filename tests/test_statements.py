@@ -22,6 +22,7 @@ QUERIES = {
     "segment_rule_coverage": segmentation.segment_rule_coverage,
     "rfm_segment_summary": segmentation.rfm_segment_summary,
     "segment_members": segmentation.segment_members,
+    "segment_revenue_share": segmentation.segment_revenue_share,
     "rfm_quintile_edges": segmentation.rfm_quintile_edges,
     "loyal_customers_export": segmentation.loyal_customers_export,
     "uk_lines": lifetime.uk_lines,
