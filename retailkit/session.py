@@ -2,13 +2,14 @@
 
 ``build_session`` gives the settings the jobs are tuned for (AQE on, UTC
 session time zone, no web UI).  ``materialize`` cuts the lineage of a small
-intermediate that several later stages read, using the reliable checkpoint
-folder the cluster names in ``spark.checkpoint.dir``.
+intermediate that several later stages read, by writing it as a table in
+the shared folder the cluster names in ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -67,16 +68,21 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and return a DataFrame that reads the result.
 
-    With a checkpoint folder configured, the rows are written there with a
-    reliable checkpoint, so a lost executor never forces the upstream scan
-    and shuffle to rerun.  Without one, the rows are persisted in memory and
-    on local disk instead, and lost blocks are recomputed from lineage.
+    With a checkpoint folder configured, the rows are written there as a
+    Parquet table in a new folder and read back.  A lost executor then never
+    forces the upstream scan and shuffle to rerun, and the plan runs once:
+    an eager ``DataFrame.checkpoint`` counts the rows in one job and
+    recomputes them in a second to write the checkpoint.  The table read
+    back also carries file sizes for adaptive execution and prunes columns.
+    Without a checkpoint folder, the rows are persisted in memory and on
+    local disk instead, and lost blocks are recomputed from lineage.
     """
     spark = df.sparkSession
-    if checkpoint_dir(spark):
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(checkpoint_dir(spark))
-        return df.checkpoint(eager=True)
+    root = checkpoint_dir(spark)
+    if root:
+        path = f"{root.rstrip('/')}/materialized-{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return spark.read.parquet(path)
     log.warning("spark.checkpoint.dir is not set; persisting instead of checkpointing")
     out = df.persist(StorageLevel.MEMORY_AND_DISK)
     out.count()
