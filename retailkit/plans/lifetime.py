@@ -23,7 +23,7 @@ from ..operators.cleaning import DEFAULT_COUNTRY, clv_clean
 from ..operators.lifetime import DEFAULT_AS_OF, lifetime_metrics, model_inputs
 from ..operators.outliers import Fence, approx_outlier_fences, cap_outliers, fences_table, outlier_fences
 from ..operators.profiling import describe_numeric
-from ..session import materialize
+from ..session import materialize, run_concurrently, values_of
 from ..sources import sinks
 from ..sources import tables as S
 
@@ -108,8 +108,12 @@ def clv_prediction(
     """Invoice lines to the scored customer table: one fit of each model for all columns."""
     inputs = customer_model_inputs(lines, as_of, country)
     if models is None:
-        purchase = M.fit_purchase_model(inputs, purchase_penalizer)
-        spend = M.fit_spend_model(inputs, spend_penalizer)
+        purchase, spend = values_of(
+            run_concurrently(
+                lambda: M.fit_purchase_model(inputs, purchase_penalizer),
+                lambda: M.fit_spend_model(inputs, spend_penalizer),
+            )
+        )
     else:
         purchase, spend = models
     scored = score_customers(inputs, purchase, spend, {"clv": months}, discount_rate)
@@ -232,15 +236,18 @@ def model_fit_diagnostics(spark: SparkSession, folder: str) -> DataFrame:
     """Iterations, evaluations, gradient norm, objective and convergence of both fits."""
     inputs = clv_model_inputs(spark, folder)
     rows = []
-    for name, fit in (
-        ("bgnbd", lambda: M.fit_purchase_model(inputs, PURCHASE_PENALIZER)),
-        ("gamma_gamma", lambda: M.fit_spend_model(inputs, SPEND_PENALIZER)),
-    ):
-        try:
-            rep = fit().report
+    fits = run_concurrently(
+        lambda: M.fit_purchase_model(inputs, PURCHASE_PENALIZER),
+        lambda: M.fit_spend_model(inputs, SPEND_PENALIZER),
+    )
+    for name, (ok, value) in zip(("bgnbd", "gamma_gamma"), fits):
+        if ok:
+            rep = value.report
             rows.append((name, rep.iterations, rep.evaluations, rep.grad_norm, rep.objective, rep.converged, None))
-        except (M.ConvergenceError, M.ModelInputError) as err:
-            rows.append((name, None, None, None, None, False, str(err)))
+        elif isinstance(value, (M.ConvergenceError, M.ModelInputError)):
+            rows.append((name, None, None, None, None, False, str(value)))
+        else:
+            raise value
     return spark.createDataFrame(
         rows,
         "model string, iterations int, evaluations int, grad_norm double, objective double, converged boolean, error string",

@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Callable
 
-from pyspark import StorageLevel
+from pyspark import InheritableThread, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
@@ -105,3 +106,36 @@ class cached:
 
     def __exit__(self, *exc) -> None:
         self.df.unpersist()
+
+
+def run_concurrently(*tasks: Callable[[], object]) -> list[tuple[bool, object]]:
+    """Run independent driver-side tasks in their own threads and wait for all.
+
+    For chains of small, latency-bound Spark jobs (such as two model fits on
+    the same table): jobs submitted from different threads run at the same
+    time, so the chains overlap instead of queueing.  Threads inherit the
+    caller's local properties.  Returns ``(True, value)`` or
+    ``(False, exception)`` per task, in order.
+    """
+    results: list[tuple[bool, object]] = [(False, RuntimeError("not run"))] * len(tasks)
+
+    def runner(i: int, task: Callable[[], object]) -> None:
+        try:
+            results[i] = (True, task())
+        except Exception as err:
+            results[i] = (False, err)
+
+    threads = [InheritableThread(target=runner, args=(i, t)) for i, t in enumerate(tasks)]
+    for t in threads:
+        t.start()
+    for t in threads:
+        t.join()
+    return results
+
+
+def values_of(results: list[tuple[bool, object]]) -> list:
+    """The values of :func:`run_concurrently`, raising the first task's exception if any failed."""
+    for ok, value in results:
+        if not ok:
+            raise value
+    return [value for _, value in results]
