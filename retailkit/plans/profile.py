@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ..operators import profiling as P
 from ..operators.cleaning import drop_incomplete
 from ..operators.validation import validate_lines
+from ..session import run_concurrently, values_of
 from ..sources import sinks
 from ..sources import tables as S
 
@@ -30,12 +31,18 @@ def _medians_from(describe: DataFrame, cols: tuple[str, ...] = ("price", "quanti
 def profiles(lines: DataFrame) -> dict[str, DataFrame]:
     """Every profile of the raw lines, by name; product profiles use complete lines."""
     complete = drop_incomplete(lines)
-    describe = P.describe_numeric(lines, ["quantity", "price", "customer_id"])
+    # The two profiles that run Spark jobs while being built, run side by side.
+    describe, price_histogram = values_of(
+        run_concurrently(
+            lambda: P.describe_numeric(lines, ["quantity", "price", "customer_id"]),
+            lambda: P.histogram(lines, "price", 50, 1000.0),
+        )
+    )
     return {
         "describe_numeric": describe,
         "column_means": P.column_means(lines),
         "column_medians": _medians_from(describe),
-        "price_histogram": P.histogram(lines, "price", 50, 1000.0),
+        "price_histogram": price_histogram,
         "null_counts": P.null_counts(lines),
         "distinct_products": P.distinct_count(complete, "description", "products"),
         "product_line_counts": P.product_line_counts(complete),
