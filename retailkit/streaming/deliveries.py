@@ -31,6 +31,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.columns import any_null, contains_marker, money_sum
 from ..operators.joins import join_small
@@ -39,6 +40,8 @@ from ..session import path_exists
 
 LATENESS_DAYS = 3
 COMMIT_SCHEMA = "epoch long, attempt string, batch_id long, first_arrived_at timestamp_ntz"
+# Landed rows: the delivered columns and the attempt folder they were written to.
+LANDED_SCHEMA = T.StructType([*ARRIVING_SCHEMA.fields, T.StructField("attempt", T.StringType())])
 
 
 def closes_at(invoice_ts: Column, lateness_days: int = LATENESS_DAYS) -> Column:
@@ -164,7 +167,8 @@ class DeliveryStream:
         if not path_exists(self.spark, self.rows_path):
             return self.spark.createDataFrame([], ARRIVING_SCHEMA)
         attempts = self._commits().select("attempt").distinct()
-        rows = join_small(self.spark.read.parquet(self.rows_path), attempts, "attempt", "left_semi")
+        landed = self.spark.read.schema(LANDED_SCHEMA).parquet(self.rows_path)
+        rows = join_small(landed, attempts, "attempt", "left_semi")
         earliest = self._earliest().withColumnRenamed("batch_id", "_b")
         cond = (F.col("batch_id") == F.col("_b")) & (F.col("arrived_at") == F.col("first_arrived_at"))
         return join_small(rows, earliest, cond, "left_semi").select(*ARRIVING_SCHEMA.fieldNames())

@@ -84,3 +84,13 @@ def test_split_late_and_replayed_deliveries_land_once(spark, small_dir, scratch)
     again = subset.withColumn("arrived_at", F.col("arrived_at") + F.expr("INTERVAL 1 HOUR"))
     stream.land(again, committed + 1)
     assert_same_rows(stream.first_rows(), want)
+
+
+def test_micro_batch_that_keeps_nothing_leaves_a_readable_table(spark, small_dir, scratch):
+    arriving = S.arriving(spark, small_dir)
+    stream = D.DeliveryStream(spark, os.path.join(scratch, "stream"))
+    # Rows without a batch id belong to no delivery, so nothing is landed.
+    stream.land(arriving.limit(5).withColumn("batch_id", F.lit(None).cast("long")), 0)
+    assert stream.first_rows().count() == 0 and stream.customers().count() == 0
+    stream.land(arriving, 1)
+    assert_same_rows(stream.first_rows(), first_deliveries(arriving).collect())
