@@ -28,11 +28,12 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.columns import any_null, contains_marker, exact_money
-from ..schema import LINE_COLUMNS
-from .deliveries import deliveries
+from ..schema import LINE_COLUMNS, LINE_SCHEMA
 from ..session import path_exists
+from .deliveries import deliveries
 from .joins import join_small
 
 LEDGER_SCHEMA = "batch_id long, arrived_at timestamp_ntz, attempt string, committed_at timestamp_ntz"
@@ -126,6 +127,12 @@ def _new_attempt() -> str:
     return uuid.uuid4().hex
 
 
+# Stored merged lines: the batch, the eight line columns and the attempt folder.
+LINE_TABLE_SCHEMA = T.StructType(
+    [T.StructField("batch_id", T.LongType()), *LINE_SCHEMA.fields, T.StructField("attempt", T.StringType())]
+)
+
+
 class LineTable:
     """The merged invoice line table: the initial lines plus the first delivery of each batch."""
 
@@ -166,7 +173,7 @@ class LineTable:
         attempts = self.ledger.effective().select(
             "attempt", F.when(F.col("batch_id") == BASE_BATCH, None).otherwise(F.col("batch_id")).alias("_b")
         )
-        rows = self.spark.read.parquet(self.rows_path)
+        rows = self.spark.read.schema(LINE_TABLE_SCHEMA).parquet(self.rows_path)
         return _committed_rows(rows, attempts).select("batch_id", *LINE_COLUMNS)
 
 
@@ -174,6 +181,11 @@ CONTRIB_SCHEMA = (
     "customer_id long, invoice string, first_ts timestamp_ntz, last_ts timestamp_ntz, "
     "spend decimal(38,8), batch_id long"
 )
+# Stored customer rows: the summary columns and the version folder they were written to.
+CUSTOMER_TABLE_SCHEMA = (
+    "customer_id long, first_purchase_ts timestamp_ntz, last_purchase_ts timestamp_ntz, frequency long, "
+    "monetary double, last_batch_id long, version long"
+)
 CUSTOMER_COLUMNS = (
     "customer_id",
     "first_purchase_ts",
@@ -322,7 +334,7 @@ class CustomerTable:
     def read(self) -> DataFrame:
         """The current customer table: for each customer its row in the latest committed version."""
         committed = self._versions().select("version").distinct()
-        rows = join_small(self.spark.read.parquet(self.customers_path), committed, "version")
+        rows = join_small(self.spark.read.schema(CUSTOMER_TABLE_SCHEMA).parquet(self.customers_path), committed, "version")
         latest = rows.groupBy("customer_id").agg(
             F.max_by(F.struct(*[c for c in CUSTOMER_COLUMNS if c != "customer_id"]), "version").alias("r")
         )
