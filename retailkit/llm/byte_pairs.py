@@ -1,0 +1,149 @@
+"""Byte-level BPE as a monoid: halves are encoded on their own and joined at their boundary.
+
+An encoding is right exactly if each two adjacent tokens, encoded together,
+stay the same two tokens. So two right encodings are joined by encoding only
+a window around their boundary anew. The window grows until its outer tokens
+go with the tokens beside it; nothing further out can change then. A text of
+any length is encoded in a tree of such joins, and decoded by one of plain
+concatenations.
+"""
+
+from __future__ import annotations
+
+import base64
+from functools import lru_cache
+
+import numpy as np
+import regex
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from .shared import Memo, per_text
+from .token_counts import LONE_SPACE, PIECES
+
+#: Pieces of so many bytes or fewer are merged directly; longer ones are halved.
+LEAF = 12
+
+
+class Codec:
+    """Encodes and decodes with a table of ranks: token bytes to id, lower ids merged first."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.ranks = ranks
+        self.tokens = {i: t for t, i in ranks.items()}
+        self.pieces = regex.compile(PIECES)
+        self.stay = Memo(lambda pair: self.merge(pair[0] + pair[1]) == [*pair])
+        self.after_space = Memo(lambda word: self.packed(" " + word))
+
+    def merge(self, piece: bytes) -> list[bytes]:
+        """Merge the adjacent pair of lowest rank until no pair is a token."""
+        parts = [piece[i : i + 1] for i in range(len(piece))]
+        if len(parts) > 4 * LEAF:
+            return self.merge_everywhere(parts)
+        rank, none = self.ranks.get, len(self.ranks)
+        found = [rank(a + b, none) for a, b in zip(parts, parts[1:])]
+        while found and (low := min(found)) != none:
+            i = found.index(low)
+            parts[i : i + 2] = [parts[i] + parts[i + 1]]
+            del found[i]
+            if i < len(found):
+                found[i] = rank(parts[i] + parts[i + 1], none)
+            if i:
+                found[i - 1] = rank(parts[i - 1] + parts[i], none)
+        return parts
+
+    def merge_everywhere(self, parts: list[bytes]) -> list[bytes]:
+        """The same for long windows: each pass merges the lowest pair wherever it stands, from the left."""
+        rank, none = self.ranks.get, len(self.ranks)
+        while len(parts) > 1:
+            low = min(rank(a + b, none) for a, b in zip(parts, parts[1:]))
+            if low == none:
+                break
+            token, merged, i = self.tokens[low], [], 0
+            while i < len(parts):
+                pair = i + 1 < len(parts) and len(parts[i]) + len(parts[i + 1]) == len(token) and parts[i] + parts[i + 1] == token
+                merged.append(token if pair else parts[i])
+                i += 2 if pair else 1
+            parts = merged
+        return parts
+
+    def join(self, left: list[bytes], right: list[bytes]) -> list[bytes]:
+        """The encoding of two neighbours, from their own encodings."""
+        i, j = 1, 1
+        while left and right:
+            i, j = min(i, len(left)), min(j, len(right))
+            window = self.merge(b"".join(left[-i:] + right[:j]))
+            left_stays = i == len(left) or self.stay[left[-i - 1], window[0]]
+            right_stays = j == len(right) or self.stay[window[-1], right[j]]
+            if left_stays and right_stays:
+                return left[:-i] + window + right[j:]
+            i, j = i * (1 if left_stays else 2), j * (1 if right_stays else 2)
+        return left + right
+
+    def encode_piece(self, piece: bytes) -> list[bytes]:
+        if len(piece) <= LEAF:
+            return self.merge(piece)
+        half = len(piece) // 2
+        return self.join(self.encode_piece(piece[:half]), self.encode_piece(piece[half:]))
+
+    def packed(self, text: str) -> bytes:
+        """Ids of ``text`` as little-endian unsigned 32-bit integers."""
+        ids = [self.ranks[t] for piece in self.pieces.findall(text) for t in self.encode_piece(piece.encode())]
+        return np.array(ids, dtype="<u4").tobytes()
+
+    def encode(self, text: str | None) -> bytes:
+        """Packed ids of a whole text. Pieces never merge with each other, so theirs are put side by side."""
+        if not text:
+            return b""
+        first, *rest = LONE_SPACE.split(text)
+        return self.packed(first) + b"".join(map(self.after_space.__getitem__, rest))
+
+    def decode(self, packed: bytes) -> bytes:
+        """The bytes that packed ids stand for; halves are decoded on their own and put side by side."""
+        if len(packed) > 1 << 20:
+            half = len(packed) // 8 * 4
+            return self.decode(packed[:half]) + self.decode(packed[half:])
+        return b"".join(map(self.tokens.__getitem__, np.frombuffer(packed, "<u4").tolist()))
+
+
+@lru_cache(maxsize=1)
+def codec(content: bytes) -> Codec:
+    """The codec of one rank file, made once in each Python worker."""
+    return Codec({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines()) if token})
+
+
+def read_ranks(path: str) -> bytes:
+    with open(path, "rb") as file:
+        return file.read()
+
+
+def encode(docs: DataFrame, vocabulary: str, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """``n_tokens`` and the packed ``ids`` of every row's whole text, after the columns ``keep``.
+
+    ``vocabulary`` is the path of a rank file: a token in base64 and its id
+    on each line. Special tokens' strings are ordinary text. A null text
+    counts as empty and has no ids.
+    """
+    content = read_ranks(vocabulary)
+
+    def start():
+        one = codec(content).encode
+
+        def convert(texts):
+            ids = [*map(one, texts)]
+            return [[len(x) // 4 for x in ids], ids]
+
+        return convert
+
+    return per_text(docs, start, "n_tokens long, ids binary", keep)
+
+
+def decode(encoded: DataFrame, vocabulary: str, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The ``decoded`` bytes of the column ``ids``, after the columns ``keep``. Null ids give no bytes."""
+    content = read_ranks(vocabulary)
+
+    def start():
+        one = codec(content).decode
+        return lambda packed: [[one(x or b"") for x in packed]]
+
+    return per_text(encoded.withColumn("text", F.col("ids")), start, "decoded binary", keep)

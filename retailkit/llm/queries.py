@@ -1,0 +1,48 @@
+"""Result tables of the text operators over a folder of tables.
+
+Each function takes ``(spark, folder)``, applies one operator with its usual
+parameters to whole tables and returns one row for each document, vector or
+match. Texts, ids and files that the operators make are digested here, so the
+results stay small.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ..sources.tables import table_path
+from . import byte_pairs, quality, token_counts, toxicity
+from .shared import held_out, tokenizer_file
+
+
+def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return spark.read.parquet(table_path(folder, name))
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of each document, and whether it is longer than a context of 512 tokens."""
+    counts = token_counts.count_tokens(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > 512)
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, learned from the labelled ones outside the held-out fifth."""
+    docs = table(spark, folder, "documents")
+    scores = toxicity.score(docs, toxicity.fit(docs, table(spark, folder, "labels")))
+    return scores.select("doc_id", held_out(5, 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is good, learned from the labelled ones outside the held-out fifth."""
+    docs = table(spark, folder, "documents")
+    scores = quality.score(docs, quality.fit(docs, table(spark, folder, "labels")))
+    return scores.select("doc_id", held_out(5, 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of token ids, with digests of the ids and of the text decoded from them."""
+    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
+    encoded = byte_pairs.encode(table(spark, folder, "documents"), ranks).withColumn("ids_sha256", F.sha2("ids", 256))
+    decoded = byte_pairs.decode(encoded, ranks, ("doc_id", "n_tokens", "ids_sha256"))
+    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -1,0 +1,99 @@
+"""What several text operators share: a per-document Arrow pass, a bounded memo and labelled samples."""
+
+from __future__ import annotations
+
+import json
+import os
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+#: Arrow types of the column types that the operators return.
+ARROW = {
+    "boolean": pa.bool_(), "int": pa.int32(), "long": pa.int64(), "double": pa.float64(), "string": pa.string(), "binary": pa.binary(),
+    "array<int>": pa.list_(pa.int32()), "array<long>": pa.list_(pa.int64()), "array<double>": pa.list_(pa.float64()),
+}
+
+#: Documents that are held in Python at a time.
+SLICE = 500
+
+
+def arrow_batch(fields: str, columns: list) -> pa.RecordBatch:
+    """A record batch with ``columns`` as described by ``fields`` (``"name type, name type"``)."""
+    pairs = [f.split() for f in fields.split(", ")]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(c, ARROW[kind]) for (_, kind), c in zip(pairs, columns, strict=True)], names=[name for name, _ in pairs]
+    )
+
+
+def per_text(docs: DataFrame, start: Callable[[], Callable[[list], list]], fields: str, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """Add columns computed from each whole text, in one pass without a shuffle.
+
+    ``start`` is called once in each task and returns a function from a list
+    of texts (``None`` where null) to one list for each column of ``fields``.
+    The result has the columns ``keep`` and then ``fields``; no other column
+    of ``docs`` is read, so their names can't clash.
+    """
+    kept = docs.select(*keep)
+    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema] + [fields])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        convert = start()
+        for batch in batches:
+            for at in range(0, batch.num_rows, SLICE):
+                rows = batch.slice(at, SLICE)
+                new = arrow_batch(fields, convert(rows.column(len(keep)).to_pylist()))
+                yield pa.RecordBatch.from_arrays(rows.columns[: len(keep)] + new.columns, names=[*keep, *new.schema.names])
+
+    return docs.select(*keep, F.col("text").alias("__text")).mapInArrow(run, schema)
+
+
+class Memo(dict):
+    """Results of ``compute`` for short strings, emptied when ``limit`` of them are held.
+
+    Words repeat a lot, so most lookups are hits. Strings over ``longest``
+    characters are computed each time, which bounds the memory.
+    """
+
+    def __init__(self, compute: Callable, limit: int = 400_000, longest: int = 64):
+        super().__init__()
+        self.compute, self.limit, self.longest = compute, limit, longest
+
+    def __missing__(self, key):
+        value = self.compute(key)
+        if len(key) <= self.longest:
+            if len(self) >= self.limit:
+                self.clear()
+            self[key] = value
+        return value
+
+
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """Path of a vocabulary file in ``folder``, by default the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def read_json(path: str) -> dict:
+    with open(path, encoding="utf-8") as file:
+        return json.load(file)
+
+
+def held_out(folds: int, fold: int):
+    """Whether a document's id falls in ``fold`` of ``folds``, which no model learns from."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(False))
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int) -> DataFrame:
+    """``doc_id``, ``text`` and ``label`` (0 or 1) of about ``most`` labelled documents outside the held-out fold.
+
+    The labels are thinned by a hash of the id, so their number has a bound
+    and they can be broadcast; the texts then stay where they are read. A
+    document with several labels takes the smallest.
+    """
+    known = labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out(5, 0))
+    share = most / max(most, known.count())
+    some = known.where(F.abs(F.xxhash64("doc_id") % 1_000_000) < share * 1_000_000)
+    some = some.groupBy("doc_id").agg(F.min(label).cast("int").alias("label"))
+    return docs.select("doc_id", "text").join(F.broadcast(some), "doc_id")
