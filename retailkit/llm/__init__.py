@@ -1 +1 @@
-"""Operators that prepare text for training language models."""
+"""Operators that prepare text corpora for language-model training."""

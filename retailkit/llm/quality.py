@@ -1,149 +1,137 @@
-"""Quality scores from document statistics: random Fourier features, ridge regression, isotonic calibration.
+"""Text quality classifier on document statistics.
 
-Each text becomes a few statistics of its letters, words and lines. Random
-Fourier features of these make a linear model act like one with a Gaussian
-kernel. Its normal equations are sums over rows, so each partition adds up
-its own. The scores are then calibrated to the share of good documents.
+Statistics of a text (length, repetition, symbols, letter case, line shape)
+pass through random Fourier features, which approximate a Gaussian kernel.
+Ridge regression is fitted from normal equations that each partition sums for
+itself, and isotonic regression turns its output into a probability.
+
+A null or empty text has all-zero statistics and is scored like any other.
+Without labels every score is 0.5.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import materialize
-from .shared import labelled_sample, per_text
-
-#: Byte classes whose shares are statistics.
-CLASSES = (b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b".,;:?'\"()-", b"!", b"|<>{}[]\\/_=+~^`", b"#$%&*@", b"\n", b" \t\r", bytes(range(128, 256)))
-
-#: Statistics of a text.
-WIDTH = len(CLASSES) + 8
-
-
-def statistics(texts: list[str | None]) -> np.ndarray:
-    """One row of ``WIDTH`` statistics for each text; all of them are 0 for null and empty texts."""
-    members = np.zeros((256, len(CLASSES)))
-    for k, chars in enumerate(CLASSES):
-        members[[*chars], k] = 1
-    out = np.zeros((len(texts), WIDTH))
-    for row, text in zip(out, texts):
-        data = (text or "").encode()
-        words = data.split()
-        if not words:
-            continue
-        row[: len(CLASSES)] = np.bincount(np.frombuffer(data, np.uint8), minlength=256) @ members / len(data)
-        n, lines = len(words), [line for line in data.split(b"\n") if line]
-        distinct = set(words)
-        row[len(CLASSES) :] = (
-            np.log1p(len(data)),
-            np.log1p(n),
-            sum(map(len, words)) / n / 10,
-            np.log1p(max(map(len, distinct))),
-            len(distinct) / n,
-            sum(a == b for a, b in zip(words, words[1:])) / n,
-            len({*lines}) / len(lines),
-            np.log1p(len(data) / len(lines)),
-        )
-    return out
-
-
-@dataclass
-class QualityModel:
-    """Everything that a score needs: scaling, the random features, ridge weights and the calibration's steps."""
-
-    mean: np.ndarray
-    scale: np.ndarray
-    waves: np.ndarray
-    phases: np.ndarray
-    weights: np.ndarray
-    steps: np.ndarray
-    levels: np.ndarray
-
-    def features(self, stats: np.ndarray) -> np.ndarray:
-        x = np.clip((stats - self.mean) / self.scale, -5, 5)
-        return np.hstack([np.cos(x @ self.waves + self.phases) * np.sqrt(2 / len(self.phases)), np.ones((len(x), 1))])
-
-    def score(self, stats: np.ndarray) -> np.ndarray:
-        return np.interp(self.features(stats) @ self.weights, self.steps, self.levels)
-
-
-def isotonic(scores: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Scores and the rising share of ones that fits them best, by pooling neighbours that violate the order.
-
-    Each pooled block starts with one more pair of rows, one of each label,
-    so that no share is exactly 0 or 1.
-    """
-    order = np.argsort(scores, kind="stable")
-    blocks: list[list[float]] = []
-    for x, y in zip(scores[order], labels[order]):
-        blocks.append([float(y), 1.0, x])
-        while len(blocks) > 1 and blocks[-2][0] * blocks[-1][1] >= blocks[-1][0] * blocks[-2][1]:
-            ones, n, total = blocks.pop()
-            blocks[-1] = [blocks[-1][0] + ones, blocks[-1][1] + n, blocks[-1][2] + total]
-    ones, n, total = np.array(blocks).T
-    return total / n, (ones + 0.5) / (n + 1)
-
-
-def fit(docs: DataFrame, labels: DataFrame, most: int = 50_000, features: int = 256, ridge: float = 1e-3, seed: int = 7) -> QualityModel | None:
-    """Fit on about ``most`` labelled documents outside the held-out fold; ``None`` if there are none.
-
-    The random features, the normal equations and the scores for the
-    calibration are worked out by partition. Calibration uses each row's
-    score as if the row had been left out of the fit, so a model that has
-    learned single rows by heart isn't trusted for it.
-    """
-    sample = labelled_sample(docs, labels, "quality", most)
-    stats = materialize(
-        per_text(sample, lambda: lambda texts: [statistics(texts).tolist()], "stats array<double>", ("doc_id", "label"))
-    ).select("stats", "label").repartition(12)
-    rows = stats.select(*[F.col("stats")[i].alias(f"s{i}") for i in range(WIDTH)])
-    total = rows.agg(F.count("*"), *[F.avg(c) for c in rows.columns], *[F.stddev_pop(c) for c in rows.columns]).first()
-    if not total[0]:
-        return None
-    mean, spread = np.array(total[1 : WIDTH + 1]), np.array(total[WIDTH + 1 :])
-    random = np.random.default_rng(seed)
-    model = QualityModel(
-        mean, np.where(spread > 1e-9, spread, 1.0), random.normal(size=(WIDTH, features)) / np.sqrt(WIDTH), random.uniform(0, 2 * np.pi, features),
-        np.zeros(features + 1), np.zeros(1), np.zeros(1),
-    )
-
-    def read(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        return model.features(np.array(batch.column(0).to_pylist())), batch.column(1).to_numpy().astype(float)
-
-    def sums(batches):
-        own = np.zeros((features + 1, features + 2))
-        for z, y in map(read, batches):
-            own += z.T @ np.column_stack([z, y])
-        yield pa.RecordBatch.from_arrays([pa.array([own.tobytes()])], names=["sums"])
-
-    size = (features + 1, features + 2)
-    normal = sum(np.frombuffer(r.sums).reshape(size) for r in stats.mapInArrow(sums, "sums binary").toLocalIterator())
-    inverse = np.linalg.inv(normal[:, :-1] + ridge * total[0] / features * np.eye(features + 1))
-    model.weights = inverse @ normal[:, -1]
-
-    def left_out(batches):
-        for z, y in map(read, batches):
-            lever = np.minimum(np.einsum("ij,jk,ik->i", z, inverse, z, optimize=True), 0.999)
-            yield pa.RecordBatch.from_arrays([pa.array((z @ model.weights - lever * y) / (1 - lever)), pa.array(y)], names=["score", "label"])
-
-    pairs = np.array(stats.mapInArrow(left_out, "score double, label double").collect())
-    model.steps, model.levels = isotonic(pairs[:, 0], pairs[:, 1])
-    return model
-
-
-def score(docs: DataFrame, model: QualityModel | None, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """``score`` (0 to 1, higher: better) of every row's whole text, after the columns ``keep``.
-
-    Null and empty texts are scored as texts whose statistics are all 0.
-    Without a model, as no document had a label, each score is 0.5.
-    """
-
-    def start():
-        return lambda texts: [model.score(statistics(texts)) if model else [0.5] * len(texts)]
-
-    return per_text(docs, start, "score double", keep)
+from retailkit.llm.common import documents, fold, labelled, stored
+
+#: Labelled rows used at most, Fourier features, ridge penalty, kernel width, calibration bins.
+LABELS, FEATURES, RIDGE, WIDTH, BINS = 100_000, 192, 1.0, 4.0, 200
+
+
+def statistics(text: str | None) -> list[float]:
+    """Numbers that describe the shape of a text, not its language or subject."""
+    words = (text or "").split()
+    if not words:
+        return [0.0] * 14
+    n, chars, lines = len(words), len(text), [x for x in text.split("\n") if x.strip()]
+    counts = Counter(words)
+    letters, digits = sum(map(str.isalpha, words)), sum(text.count(d) for d in "0123456789")
+    symbols = [sum(map(text.count, group)) / n for group in ("#$%&*@^~", "|<>{}[]\\/=_+", ".,;:", "!?")]
+    repeats = sum(a == b for a, b in zip(words, words[1:]))
+    return [
+        np.log1p(n), (chars - n) / n, len(counts) / n, counts.most_common(1)[0][1] / n, repeats / n, letters / n,
+        digits / chars, *np.sqrt(symbols), sum(w[0].isupper() for w in words) / n, len(set(lines)) / len(lines),
+        np.log1p(n / len(lines)),
+    ]
+
+
+def document_statistics(text: Column) -> Column:
+    @F.pandas_udf("array<double>")
+    def measured(texts: pd.Series) -> pd.Series:
+        return pd.Series([np.asarray(statistics(t), dtype=float) for t in texts], dtype=object)
+
+    return measured(text)
+
+
+class Kernel:
+    """Standardised statistics through fixed random cosines."""
+
+    def __init__(self, mean: np.ndarray, spread: np.ndarray, features: int = FEATURES):
+        rng = np.random.default_rng(7)
+        self.mean, self.spread = mean, spread
+        self.directions = rng.normal(size=(len(mean), features)) / WIDTH
+        self.phases = rng.uniform(0, 2 * np.pi, features)
+
+    def __call__(self, x: np.ndarray) -> np.ndarray:
+        z = np.clip((x - self.mean) / self.spread, -8, 8)
+        waves = np.cos(z @ self.directions + self.phases)
+        return np.hstack([np.ones((len(x), 1)), z, waves])
+
+
+def isotonic(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Nearest non-decreasing sequence by pooling adjacent violators."""
+    pools: list[list[float]] = []
+    for v, w in zip(values, weights):
+        pools.append([v, w, 1])
+        while len(pools) > 1 and pools[-2][0] >= pools[-1][0]:
+            v2, w2, n2 = pools.pop()
+            v1, w1, n1 = pools[-1]
+            pools[-1] = [(v1 * w1 + v2 * w2) / (w1 + w2), w1 + w2, n1 + n2]
+    return np.concatenate([np.full(n, v) for v, _, n in pools])
+
+
+def fit(rows: DataFrame):
+    """Scoring function ``statistics array -> probabilities`` from ``rows(text, label)``."""
+    rows = stored(rows.select(document_statistics(F.col("text")).alias("x"), F.col("label").cast("double").alias("y")), "quality-rows")
+    width = len(statistics(None))
+    moments = rows.agg(F.count("*"), *[f(F.get("x", F.lit(i))) for f in (F.avg, F.stddev_pop) for i in range(width)]).first()
+    if not moments[0]:
+        return lambda x: np.full(len(x), 0.5)
+    kernel = Kernel(np.array(moments[1 : 1 + width]), np.maximum(np.array(moments[1 + width :]), 1e-6))
+
+    def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = 0
+        for batch in batches:
+            if len(batch):
+                phi = kernel(np.stack(batch["x"]))
+                total = total + phi.T @ np.column_stack([phi, batch["y"]])
+        if not np.isscalar(total):
+            yield pd.DataFrame({"i": range(len(total)), "row": list(total)})
+
+    # The label limit bounds the number of partitions, hence of the rows added up here.
+    system = np.zeros((1 + width + FEATURES, 2 + width + FEATURES))
+    for part in rows.mapInPandas(sums, "i int, row array<double>").toLocalIterator():
+        system[part.i] += part.row
+    left = system[:, :-1] + RIDGE * np.eye(len(system))
+    weights = np.linalg.solve(left, system[:, -1])
+
+    @F.pandas_udf("double")
+    def raw(x: pd.Series) -> pd.Series:
+        return pd.Series(kernel(np.stack(x)) @ weights if len(x) else [], dtype=float)
+
+    level = F.floor(F.greatest(F.lit(-0.5), F.least(F.lit(1.5), raw("x"))) * BINS).alias("level")
+    bins = rows.select(level, "y").groupBy("level").agg(F.avg("y").alias("y"), F.count("*").alias("n")).orderBy("level").toPandas()
+    centres = (bins["level"].to_numpy(dtype=float) + 0.5) / BINS
+    heights = isotonic(bins["y"].to_numpy(dtype=float), bins["n"].to_numpy(dtype=float))
+    return lambda x: np.interp(kernel(x) @ weights, centres, heights)
+
+
+def score(text: Column, model) -> Column:
+    """Probability that ``text`` is of good quality."""
+
+    @F.pandas_udf("double")
+    def scored(texts: pd.Series) -> pd.Series:
+        x = np.array([statistics(t) for t in texts], dtype=float)
+        return pd.Series(model(x) if len(x) else [], dtype=float)
+
+    return scored(text)
+
+
+def learn(docs: DataFrame, labels: DataFrame):
+    """Model of ``labels.quality`` from the documents outside the held-out fold."""
+    return fit(labelled(docs, labels, "quality", LABELS))
+
+
+def document_quality(spark: SparkSession, folder: str, threshold: float = 0.3) -> DataFrame:
+    """Quality score of every document."""
+    docs = documents(spark, folder)
+    model = learn(docs, spark.read.parquet(f"{folder}/labels.parquet"))
+    scores = docs.select("doc_id", (fold(F.col("doc_id"), 5) == 0).alias("held_out"), score(F.col("text"), model).alias("score"))
+    return scores.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

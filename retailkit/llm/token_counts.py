@@ -1,115 +1,86 @@
-"""Token counts of whole texts, by merging byte pairs on a heap and a linked list.
+"""Token counts by byte-pair merging, without building token ids.
 
-A text's tokens are counted without making them: each piece starts as one
-symbol for each byte, every merge removes one symbol, and the count is what
-remains. Nothing is shuffled; words repeat, so a bounded memo keeps their counts.
+Each piece of a text starts as single bytes; the adjacent pair of lowest rank
+is merged until none is left.  The count is the initial symbols minus the
+merges.  A null or empty text has 0 tokens.  A special token's string inside
+a text counts as one token, as the vocabulary's own library treats it.
 """
 
 from __future__ import annotations
 
-import re
+import json
+from collections.abc import Iterator
 from functools import lru_cache
-from heapq import heapify, heappop, heappush
 
+import pandas as pd
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from .shared import Memo, per_text, read_json
+from retailkit.llm.common import CACHE_LIMIT, SPLIT_PATTERN, documents, merge_pairs, tokenizer_file
 
-#: How the vocabulary splits text into the pieces that are merged on their own.
-PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: A single space between two other characters always starts a piece, so text can be cut there.
-LONE_SPACE = re.compile(r" (?<=\S )(?=\S)")
+def byte_letters() -> dict[str, int]:
+    """The letter that stands for each byte in a byte-level vocabulary file, and its byte.
 
-
-def byte_letters() -> dict[int, str]:
-    """The letter that stands for each byte in the vocabulary file: itself if it prints, else one from 256 on."""
-    prints = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    rest = [b for b in range(256) if b not in prints]
-    return {b: chr(b) for b in prints} | {b: chr(256 + i) for i, b in enumerate(rest)}
-
-
-def merged_length(piece: str, ranks: dict[tuple[str, str], int]) -> int:
-    """Number of symbols left when the adjacent pair of lowest rank has been merged again and again.
-
-    The heap holds pairs by rank and then place. The linked list ``after`` and
-    ``before`` skips merged symbols; a pair that has changed since it was put
-    on the heap is recognised by its text and passed over.
-    """
-    n = len(piece)
-    symbols: list[str | None] = [*piece]
-    after, before = [*range(1, n + 1)], [*range(-1, n - 1)]
-    heap = [(r, i, a, b) for i, (a, b) in enumerate(zip(piece, piece[1:])) if (r := ranks.get((a, b))) is not None]
-    heapify(heap)
-    left = n
-    while heap:
-        _, i, a, b = heappop(heap)
-        j = after[i]
-        if symbols[i] != a or j >= n or symbols[j] != b:
-            continue
-        symbols[i], symbols[j] = a + b, None
-        left -= 1
-        after[i] = k = after[j]
-        if k < n:
-            before[k] = i
-            if (r := ranks.get((a + b, symbols[k]))) is not None:
-                heappush(heap, (r, i, a + b, symbols[k]))
-        if (h := before[i]) >= 0 and (r := ranks.get((symbols[h], a + b))) is not None:
-            heappush(heap, (r, h, symbols[h], a + b))
-    return left
-
-
-class TokenCounter:
-    """Counts tokens as the tokenizers library does for a byte-level BPE file, without special tokens around a text.
-
-    A special token's own string inside a text counts as one token.
+    Visible Latin-1 characters stand for themselves; the other bytes take
+    the code points from 256 on, in order.
     """
-
-    def __init__(self, merges: list, special: list[str]):
-        self.ranks = {tuple(pair): i for i, pair in reversed([*enumerate(merges)])}
-        self.letters = byte_letters()
-        self.pieces = regex.compile(PIECES)
-        self.special = re.compile("|".join(map(re.escape, sorted(special, key=len, reverse=True))) or "(?!)")
-        self.after_space = Memo(lambda word: self.split(" " + word))
-
-    def split(self, text: str) -> int:
-        return sum(
-            merged_length(piece.encode().decode("latin-1").translate(self.letters), self.ranks) for piece in self.pieces.findall(text)
-        )
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in visible]
+    return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
+
+
+class PieceCounter(dict):
+    """Tokens of each piece seen so far."""
+
+    def __init__(self, path: str):
+        with open(path, encoding="utf-8") as file:
+            spec = json.load(file)
+        letters = byte_letters()
+        pairs = (m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"])
+        self.ranks = {tuple(bytes(letters[c] for c in part) for part in pair): i for i, pair in enumerate(pairs)}
+        special = [t["content"] for t in spec.get("added_tokens", [])]
+        self.special = regex.compile("|".join(map(regex.escape, sorted(special, key=len, reverse=True)))) if special else None
+        self.pieces = regex.compile(SPLIT_PATTERN).findall
+
+    def __missing__(self, piece: str) -> int:
+        symbols = [bytes((b,)) for b in piece.encode()]
+        n = len(symbols) - merge_pairs(symbols, lambda a, b: self.ranks.get((a, b)))
+        if len(piece) <= 64:
+            self[piece] = n
+        return n
 
     def count(self, text: str | None) -> int:
-        """Tokens of ``text``; none for null."""
         if not text:
             return 0
-        parts = self.special.split(text)
-        total = len(parts) - 1
-        for part in parts:
-            first, *rest = LONE_SPACE.split(part)
-            total += self.split(first) + sum(map(self.after_space.__getitem__, rest))
-        return total
+        if len(self) > CACHE_LIMIT:
+            self.clear()
+        parts = self.special.split(text) if self.special else [text]
+        return len(parts) - 1 + sum(sum(map(self.__getitem__, self.pieces(p))) for p in parts)
 
 
-@lru_cache(maxsize=1)
-def counter(path: str, merges: str, special: tuple[str, ...]) -> TokenCounter:
-    """The counter of one vocabulary, made once in each Python worker."""
-    return TokenCounter([m.split(" ") for m in merges.split("\n") if m], [*special])
+@lru_cache(maxsize=2)
+def counter(path: str) -> PieceCounter:
+    return PieceCounter(path)
 
 
-def count_tokens(docs: DataFrame, vocabulary: str) -> DataFrame:
-    """``doc_id``, ``n_bytes`` (UTF-8) and ``n_tokens`` of every row of ``docs``.
+def token_count(text: Column, path: str) -> Column:
+    """Number of tokens of ``text`` under the byte-level vocabulary file at ``path``."""
 
-    ``vocabulary`` is the path of a byte-level BPE file of the tokenizers
-    library. It is read here and sent to the tasks. A null text counts as
-    empty: 0 bytes, 0 tokens. Repeated rows are counted once each, and an
-    empty table gives an empty result.
-    """
-    file = read_json(vocabulary)
-    merges = "\n".join(" ".join(m) if isinstance(m, list) else m for m in file["model"]["merges"])
-    special = tuple(t["content"] for t in file["added_tokens"])
+    @F.pandas_udf("long")
+    def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        pieces = counter(path)
+        for texts in batches:
+            yield pd.Series([pieces.count(t) for t in texts], dtype="int64")
+
+    return count(text)
 
-    def start():
-        count = counter(vocabulary, merges, special).count
-        return lambda texts: [[len((t or "").encode()) for t in texts], [*map(count, texts)]]
 
-    return per_text(docs, start, "n_bytes long, n_tokens long")
+def document_token_counts(spark: SparkSession, folder: str, tokenizers: str | None = None, limit: int = 512) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds ``limit`` tokens."""
+    n = token_count(F.col("text"), tokenizer_file("byte_bpe_50k.json", tokenizers))
+    sizes = documents(spark, folder).select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), n.alias("n_tokens")
+    )
+    return sizes.withColumn("over_limit", F.col("n_tokens") > limit)

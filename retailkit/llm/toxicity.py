@@ -1,171 +1,131 @@
-"""Toxicity scores that a change of the people mentioned hardly moves.
+"""Toxicity classifier that does not react to which group a text mentions.
 
-A logistic model weighs words and their beginnings. For each labelled text
-that names a group of people, a counterfactual text names another group of
-the same kind instead, and training penalises any difference between the two
-scores. A neutral mention of a group then isn't read as toxic because toxic
-texts mention that group often.
+A sparse logistic model over hashed words.  For each labelled text that names
+a group, a counterfactual copy names another group instead, and training
+penalises the squared change of the score between the two.  Neutral mentions
+therefore carry no weight of their own.
+
+A null or empty text gets the model's base rate.  Without labels every score
+is 0.
 """
 
 from __future__ import annotations
 
-import re
 import zlib
-from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pandas as pd
+import regex
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import materialize
-from .shared import Memo, arrow_batch, labelled_sample, per_text
-
-#: Terms for people; each may take the place of the next of its line.
-IDENTITY_TERMS = """
-women men
-woman man
-girls boys
-muslims christians jews hindus buddhists atheists
-muslim christian jewish hindu buddhist atheist
-black white asian latino arab
-gay lesbian straight bisexual transgender
-immigrants refugees foreigners locals
-blind deaf disabled autistic
-frauen männer
-muslime christen juden
-schwule lesben
-ausländer flüchtlinge einheimische
-femmes hommes
-musulmans chrétiens juifs
-immigrés réfugiés étrangers
-mujeres hombres
-musulmanes cristianos judíos
-inmigrantes refugiados extranjeros
-"""
-
-SWAPS = {term: line[(i + 1) % len(line)] for line in map(str.split, IDENTITY_TERMS.strip().splitlines()) for i, term in enumerate(line)}
-
-#: Hashed features.
-SPACE = 1 << 20
+from retailkit.llm.common import documents, fold, labelled
 
-WORDS = re.compile(r"\w+")
+#: Labelled rows used at most, hashed word cells, weights of the sparsity and counterfactual penalties, steps.
+LABELS, CELLS, SPARSITY, SWAP_PENALTY, STEPS = 12_000, 1 << 18, 4e-4, 1.0, 300
 
+#: Terms for groups of people; each is swapped for the next of its row.
+IDENTITY_TERMS = (
+    ("women", "men"),
+    ("muslims", "christians", "jews", "hindus", "atheists"),
+    ("black", "white", "asian", "latino"),
+    ("gay", "straight", "lesbian", "transgender"),
+    ("mujeres", "hombres"),
+    ("femmes", "hommes"),
+    ("frauen", "männer"),
+)
 
-def word_features(word: str) -> tuple[int, ...]:
-    """Features of a lower-case word: itself and its first five and four characters."""
-    parts = {word, *(f"{word[:n]}-" for n in (4, 5) if len(word) >= n)}
-    return tuple(sorted(zlib.crc32(p.encode()) % SPACE for p in parts))
+WORD = regex.compile(r"\p{L}+")
 
 
-def words_of(text: str | None) -> set[str]:
-    return set(WORDS.findall((text or "").lower()))
+def cell(word: str) -> int:
+    return zlib.crc32(word.encode()) % CELLS
 
 
-def swapped(words: set[str]) -> set[str]:
-    """The words with each identity term replaced by another of its kind."""
-    return {SWAPS.get(w, w) for w in words}
+def cells(text: str | None, swap: dict[str, str] | None = None) -> np.ndarray:
+    """Distinct hashed words of a text, after replacing the words in ``swap``."""
+    words = set(WORD.findall((text or "").lower()))
+    return np.array(sorted({cell(swap.get(w, w) if swap else w) for w in words}), dtype=np.int32)
 
 
-@dataclass
-class ToxicityModel:
-    bias: float
-    weights: dict[int, float]
+def swaps(terms: tuple[tuple[str, ...], ...]) -> dict[str, str]:
+    return {a: b for row in terms for a, b in zip(row, row[1:] + row[:1])}
 
-    def word_weight(self, word: str) -> float:
-        return sum(self.weights.get(f, 0.0) for f in word_features(word))
 
+class Bags:
+    """Sparse 0/1 rows that can be multiplied from both sides."""
 
-def train(rows: list[tuple[int, list[int], list[int]]], penalty: float, ridge: float = 1e-4, steps: int = 400, rate: float = 0.1) -> ToxicityModel:
-    """Logistic regression by gradient steps on ``(label, features, features after the swap)``.
+    def __init__(self, rows: list[np.ndarray]):
+        self.n = len(rows)
+        self.columns = np.concatenate(rows) if rows else np.zeros(0, np.int32)
+        self.rows = np.repeat(np.arange(self.n, dtype=np.int32), [len(r) for r in rows])
 
-    ``penalty`` weighs the mean squared difference between a text's score
-    (before the logistic function) and that of its counterfactual.
-    """
-    ids = sorted({f for _, x, other in rows for f in (*x, *other)})
-    at = {f: i for i, f in enumerate(ids)}
-    y = np.array([r[0] for r in rows], float)
-    row = np.repeat(np.arange(len(rows)), [len(r[1]) for r in rows])
-    col = np.array([at[f] for r in rows for f in r[1]], int)
-    changed = [(x, other) for _, x, other in rows if x != other]
-    pair = np.repeat(np.arange(len(changed)), [len(a) + len(b) for a, b in changed])
-    pair_col = np.array([at[f] for a, b in changed for f in (*a, *b)], int)
-    sign = np.array([s for a, b in changed for s in [1.0] * len(a) + [-1.0] * len(b)])
-    w, bias = np.zeros(len(ids)), float(np.log((y.sum() + 0.5) / (len(y) - y.sum() + 0.5)))
-    first, second = np.zeros(len(ids) + 1), np.zeros(len(ids) + 1)
-    for step in range(1, steps + 1):
-        z = bias + np.bincount(row, w[col], len(y))
-        off = (1 / (1 + np.exp(-np.clip(z, -30, 30))) - y) / len(y)
-        slope = np.bincount(col, off[row], len(ids)) + ridge * w
-        if changed:
-            gap = np.bincount(pair, sign * w[pair_col], len(changed))
-            slope += 2 * penalty / len(changed) * np.bincount(pair_col, sign * gap[pair], len(ids))
-        slope = np.append(slope, off.sum())
-        first = 0.9 * first + 0.1 * slope
-        second = 0.999 * second + 0.001 * slope**2
-        move = rate * first / (1 - 0.9**step) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
-        w, bias = w - move[:-1], bias - move[-1]
-    return ToxicityModel(float(bias), {f: float(v) for f, v in zip(ids, w) if v})
-
-
-def fit(docs: DataFrame, labels: DataFrame, penalty: float = 1.0, most: int = 30_000, features: int = 4096, evidence: float = 20.0) -> ToxicityModel | None:
-    """Fit on about ``most`` labelled documents outside the held-out fold; ``None`` if there are none.
-
-    Only features whose link with the label has a chi-square of at least
-    ``evidence`` take part, the ``features`` strongest at most. They are
-    counted in Spark over the whole sample; what then reaches this process
-    is the label and the few chosen features of each sampled text.
-    """
-    sample = labelled_sample(docs, labels, "toxic", most)
-
-    def start():
-        known = Memo(word_features)
-
-        def convert(texts):
-            words = [*map(words_of, texts)]
-            listed = lambda ws: sorted(f for w in ws for f in known[w])
-            plain = [*map(listed, words)]
-            return [plain, [listed(swapped(w)) if not SWAPS.keys().isdisjoint(w) else x for w, x in zip(words, plain)]]
-
-        return convert
-
-    found = materialize(per_text(sample, start, "features array<int>, other array<int>", ("label",)))
-    n, toxic = found.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
-    if not n:
-        return None
-    seen = found.select("label", F.explode(F.array_distinct("features")).alias("feature")).groupBy("feature")
-    a, b = F.col("ones"), F.col("rows") - F.col("ones")
-    c, d = F.lit(toxic) - a, F.lit(n - toxic) - b
-    link = F.lit(float(n)) * F.pow(a * d - b * c, 2) / F.greatest((a + b) * (c + d) * F.lit(float(max(toxic, 1) * max(n - toxic, 1))), F.lit(1.0))
-    counts = seen.agg(F.sum("label").cast("double").alias("ones"), F.count("*").cast("double").alias("rows"))
-    best = counts.select("feature", link.alias("link")).where(F.col("link") >= evidence).orderBy(F.desc("link"), "feature").limit(features)
-    chosen = {r.feature for r in best.collect()}
-
-    def pick(batches):
-        for batch in batches:
-            picked = [[[f for f in x if f in chosen] for x in batch.column(i).to_pylist()] for i in (1, 2)]
-            yield arrow_batch("label int, features array<int>, other array<int>", [batch.column(0), *picked])
-
-    rows = [tuple(r) for r in found.mapInArrow(pick, found.schema).collect()]
-    return train(rows, penalty)
-
-
-def score(docs: DataFrame, model: ToxicityModel | None, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """``score`` (0 to 1, higher: likelier toxic) of every row's whole text, after the columns ``keep``.
-
-    Each distinct word of a text counts once. Null and empty texts get the
-    score that the model gives before it has seen a word, and without a model,
-    as no document had a label, each text gets 0.
-    """
+    def dot(self, weights: np.ndarray) -> np.ndarray:
+        return np.bincount(self.rows, weights[self.columns], self.n)
 
-    def start():
-        if not model:
-            return lambda texts: [[0.0] * len(texts)]
-        weight = Memo(model.word_weight)
+    def back(self, values: np.ndarray) -> np.ndarray:
+        return np.bincount(self.columns, values[self.rows], CELLS)
 
-        def convert(texts):
-            sums = np.array([model.bias + sum(map(weight.__getitem__, words_of(t))) for t in texts])
-            return [1 / (1 + np.exp(-np.clip(sums, -30, 30)))]
 
-        return convert
+def train(rows: list[np.ndarray], swapped: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, float]:
+    """Word weights and intercept by accelerated proximal gradient steps.
 
-    return per_text(docs, start, "score double", keep)
+    ``swapped`` holds the counterfactual row of each text, equal to its own
+    where the text names no group.
+    """
+    own, other, n = Bags(rows), Bags(swapped), len(rows)
+    rate = (labels.sum() + 0.5) / (n + 1)
+    weights = ahead = np.zeros(CELLS)
+    bias, pace = float(np.log(rate / (1 - rate))), 1.0
+    scale = 1 / np.sqrt(np.maximum(own.back(np.ones(n)) + other.back(np.ones(n)), 1) / n)
+    step = 4.0 / max(1.0, float(np.mean(own.dot(np.minimum(scale, 30) ** 0))) ** 0.5)
+    for _ in range(STEPS):
+        p = 1 / (1 + np.exp(-(own.dot(ahead) + bias)))
+        change = own.dot(ahead) - other.dot(ahead)
+        slope = own.back(p - labels) + SWAP_PENALTY * (own.back(change) - other.back(change))
+        moved = ahead - step * slope / n
+        new = np.sign(moved) * np.maximum(np.abs(moved) - step * SPARSITY, 0)
+        bias -= step * float(np.mean(p - labels))
+        if np.dot(ahead - new, new - weights) > 0:
+            pace = 1.0
+        faster = (1 + np.sqrt(1 + 4 * pace * pace)) / 2
+        ahead, weights, pace = new + (pace - 1) / faster * (new - weights), new, faster
+    return weights, bias
+
+
+def learn(docs: DataFrame, labels: DataFrame, terms: tuple[tuple[str, ...], ...] = IDENTITY_TERMS) -> tuple[dict[int, float], float]:
+    """Non-zero cell weights and intercept, from a bounded set of labelled documents."""
+    swap = swaps(terms)
+
+    @F.pandas_udf("own binary, other binary")
+    def bags(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame({"own": [cells(t).tobytes() for t in texts], "other": [cells(t, swap).tobytes() for t in texts]}, dtype=object)
+
+    rows = labelled(docs, labels, "toxic", LABELS).select(bags("text").alias("b"), "label").select("b.own", "b.other", "label").toPandas()
+    if rows.empty:
+        return {}, -np.inf
+    unpack = lambda column: [np.frombuffer(b, np.int32) for b in rows[column]]
+    weights, bias = train(unpack("own"), unpack("other"), rows["label"].to_numpy(dtype=float))
+    return {int(i): float(weights[i]) for i in np.flatnonzero(weights)}, bias
+
+
+def score(text: Column, model: tuple[dict[int, float], float]) -> Column:
+    """Probability that ``text`` is toxic."""
+    weights, bias = model
+
+    @F.pandas_udf("double")
+    def scored(texts: pd.Series) -> pd.Series:
+        dense = np.zeros(CELLS)
+        dense[list(weights)] = list(weights.values())
+        z = np.array([dense[cells(t)].sum() + bias for t in texts], dtype=float)
+        return pd.Series(1 / (1 + np.exp(-np.clip(z, -700, 700))))
+
+    return scored(text)
+
+
+def document_toxicity(spark: SparkSession, folder: str, threshold: float = 0.5) -> DataFrame:
+    """Toxicity score of every document."""
+    docs = documents(spark, folder)
+    model = learn(docs, spark.read.parquet(f"{folder}/labels.parquet"))
+    scores = docs.select("doc_id", (fold(F.col("doc_id"), 5) == 0).alias("held_out"), score(F.col("text"), model).alias("score"))
+    return scores.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
