@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from retailkit.llm.common import documents, fold, labelled
 
 #: Labelled rows used at most, hashed word cells, weights of the sparsity and counterfactual penalties, steps.
-LABELS, CELLS, SPARSITY, SWAP_PENALTY, STEPS = 12_000, 1 << 18, 4e-4, 1.0, 300
+LABELS, CELLS, SPARSITY, SWAP_PENALTY, STEPS = 8_000, 1 << 18, 5e-4, 1.0, 120
 
 #: Terms for groups of people; each is swapped for the next of its row.
 IDENTITY_TERMS = (
@@ -68,28 +68,25 @@ class Bags:
 
 
 def train(rows: list[np.ndarray], swapped: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, float]:
-    """Word weights and intercept by accelerated proximal gradient steps.
+    """Word weights and intercept by proximal steps scaled per cell.
 
     ``swapped`` holds the counterfactual row of each text, equal to its own
     where the text names no group.
     """
     own, other, n = Bags(rows), Bags(swapped), len(rows)
     rate = (labels.sum() + 0.5) / (n + 1)
-    weights = ahead = np.zeros(CELLS)
-    bias, pace = float(np.log(rate / (1 - rate))), 1.0
-    scale = 1 / np.sqrt(np.maximum(own.back(np.ones(n)) + other.back(np.ones(n)), 1) / n)
-    step = 4.0 / max(1.0, float(np.mean(own.dot(np.minimum(scale, 30) ** 0))) ** 0.5)
-    for _ in range(STEPS):
-        p = 1 / (1 + np.exp(-(own.dot(ahead) + bias)))
-        change = own.dot(ahead) - other.dot(ahead)
-        slope = own.back(p - labels) + SWAP_PENALTY * (own.back(change) - other.back(change))
-        moved = ahead - step * slope / n
-        new = np.sign(moved) * np.maximum(np.abs(moved) - step * SPARSITY, 0)
-        bias -= step * float(np.mean(p - labels))
-        if np.dot(ahead - new, new - weights) > 0:
-            pace = 1.0
-        faster = (1 + np.sqrt(1 + 4 * pace * pace)) / 2
-        ahead, weights, pace = new + (pace - 1) / faster * (new - weights), new, faster
+    weights, speed, size = np.zeros(CELLS), np.zeros(CELLS), np.zeros(CELLS)
+    bias = float(np.log(rate / (1 - rate)))
+    seen = own.back(np.ones(n)) + other.back(np.ones(n)) >= 3
+    for t in range(1, STEPS + 1):
+        z = own.dot(weights)
+        error, change = 1 / (1 + np.exp(-(z + bias))) - labels, SWAP_PENALTY * (z - other.dot(weights))
+        slope = seen * (own.back(error + change) - other.back(change)) / n
+        speed, size = 0.9 * speed + 0.1 * slope, 0.99 * size + 0.01 * slope**2
+        pace = 0.1 / (np.sqrt(size / (1 - 0.99**t)) + 1e-4)
+        weights = weights - pace * speed / (1 - 0.9**t)
+        weights = np.sign(weights) * np.maximum(np.abs(weights) - pace * SPARSITY, 0)
+        bias -= 0.5 * float(error.mean())
     return weights, bias
 
 
