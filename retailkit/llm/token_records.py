@@ -93,9 +93,11 @@ def read_frame(data: bytes | memoryview, offset: int = 0) -> tuple[int | None, n
 def frames(doc_id: Column, text: Column, path: str, end_id: int) -> Column:
     """One frame per document, from the vocabulary file at ``path``."""
 
+    end = CHECK.pack(end_id)
+
     @F.pandas_udf("binary")
     def framed(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        encode, end = encoder(path).encode, CHECK.pack(end_id)
+        encode = encoder(path).encode
         for keys, texts in batches:
             yield pd.Series([frame(k and int(k), encode(t) + end) for k, t in zip(keys, texts)], dtype=object)
 
