@@ -1,6 +1,6 @@
 """The delivery stream jobs over one table folder.
 
-Both jobs read ``arriving_lines`` of the folder as a file stream into a new
+Both jobs read ``arriving_lines`` of the folder, one file or many, as a file stream into a new
 folder under the session's checkpoint folder and return what was derived
 from the landed rows.  Without a configured checkpoint folder they return
 the same tables from one batch plan over the deliveries.
@@ -15,7 +15,7 @@ from ..sources import tables as S
 from ..streaming import deliveries as D
 from .arrivals import work_folder
 
-ARRIVING_FILE = "arriving_lines.parquet"
+ARRIVING_TABLE = "arriving_lines.parquet"
 
 
 def _stream(spark: SparkSession, folder: str, name: str) -> D.DeliveryStream | None:
@@ -23,7 +23,7 @@ def _stream(spark: SparkSession, folder: str, name: str) -> D.DeliveryStream | N
     if root is None:
         return None
     stream = D.DeliveryStream(spark, root)
-    stream.run(folder, ARRIVING_FILE)
+    stream.run(f"{folder}/{ARRIVING_TABLE}")
     return stream
 
 

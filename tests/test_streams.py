@@ -94,3 +94,12 @@ def test_micro_batch_that_keeps_nothing_leaves_a_readable_table(spark, small_dir
     assert stream.first_rows().count() == 0 and stream.customers().count() == 0
     stream.land(arriving, 1)
     assert_same_rows(stream.first_rows(), first_deliveries(arriving).collect())
+
+
+def test_streams_read_a_table_of_one_file_or_many(spark, small_dir, scratch):
+    lines = spark.read.parquet(f"{small_dir}/arriving_lines.parquet")
+    lines.repartition(3).write.parquet(f"{scratch}/arriving_lines.parquet")
+    for job in (P.customer_activity_stream, P.daily_revenue_stream):
+        one, many = job(spark, small_dir), job(spark, scratch)
+        assert one.count() > 0
+        assert_same_rows(many, [tuple(r) for r in one.collect()])
