@@ -9,7 +9,8 @@ shingle.  Candidates are then checked on all shingles.
 
 Words are runs of letters and digits, in lower case.  A text of one to four
 words is a single shingle of all its words; texts without words match
-nothing.  Repeated documents with one id and text give one row per item.
+nothing.  A document id and an item id give at most one row, with the highest
+containment among the texts that carry them; null ids count as one id.
 """
 
 from __future__ import annotations
@@ -37,25 +38,24 @@ def with_shingles(df: DataFrame, text: str = "text") -> DataFrame:
 
 def contained_items(docs: DataFrame, items: DataFrame, threshold: float = CONTAINED) -> DataFrame:
     """Pairs of ``docs(doc_id, text)`` and ``items(item_id, text)`` with their containment, where at least ``threshold``."""
-    sets = with_shingles(items.select("item_id", "text").where("text is not null").distinct()).select(
-        "item_id", F.array_sort(F.array_distinct("shingles")).alias("item")
-    )
-    sets = stored(sets.where(F.size("item") > 0), "benchmark-items")
-    kept = F.floor(F.size("item") * F.lit(1 - threshold) + 1e-9).cast("int") + 1
-    sketch = stored(sets.select(F.explode(F.slice("item", F.lit(1), kept)).alias("shingle")).distinct(), "benchmark-sketch")
-    owners = sets.select("item_id", F.explode(F.slice("item", F.lit(1), kept)).alias("shingle"))
-
-    keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("key")).where("text is not null")
-    probes = with_shingles(keyed).select("doc_id", "key", F.explode_outer("shingles").alias("shingle"))
-    hits = stored(probes.join(sketch, "shingle").distinct(), "benchmark-hits")
-    candidates = stored(hits.join(owners, "shingle").select("doc_id", "key", "item_id").distinct(), "benchmark-candidates")
-
-    found = candidates.select(F.col("doc_id").alias("found_id"), F.col("key").alias("found_key")).distinct()
-    same = F.col("doc_id").eqNullSafe(F.col("found_id")) & (F.col("key") == F.col("found_key"))
-    texts = with_shingles(keyed.join(found, same, "left_semi").dropDuplicates(["doc_id", "key"]))
-    pairs = texts.join(candidates.withColumnsRenamed({"doc_id": "found_id", "key": "found_key"}), same).join(sets, "item_id")
-    share = F.size(F.array_intersect("item", "shingles")) / F.size("item")
-    return pairs.select("doc_id", "item_id", share.alias("containment")).where(F.col("containment") >= threshold).distinct()
+    item = F.struct("item_id", F.xxhash64("text").alias("text_hash")).alias("item_key")
+    sets = with_shingles(items.where("text is not null").select(item, "text").distinct())
+    sets = stored(sets.select("item_key", F.array_sort(F.array_distinct("shingles")).alias("item")), "benchmark-items")
+    kept = F.floor(F.size("item") * F.lit(1 - threshold) + 1e-9) + 1
+    members = sets.select("item_key", F.size("item").alias("n"), kept.alias("kept"), F.posexplode("item").alias("at", "shingle"))
+    members = stored(members.select("item_key", "n", "shingle", (F.col("at") < F.col("kept")).alias("sketched")), "benchmark-shingles")
+
+    # The documents are read once, for the shingles that any item has.
+    doc = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    probes = with_shingles(docs.where("text is not null").select(doc.alias("doc"), "text"))
+    probes = probes.select("doc", F.explode_outer("shingles").alias("shingle"))
+    hits = stored(probes.join(members.select("shingle").distinct(), "shingle").distinct(), "benchmark-hits")
+
+    candidates = hits.join(members.where("sketched"), "shingle").select("doc", "item_key", "n").distinct()
+    checked = candidates.join(members.select("item_key", "shingle"), "item_key").join(hits, ["doc", "shingle"])
+    shares = checked.groupBy("doc", "item_key", "n").agg((F.count("*") / F.col("n")).alias("containment"))
+    found = shares.where(F.col("containment") >= threshold).select("doc.doc_id", "item_key.item_id", "containment")
+    return found.groupBy("doc_id", "item_id").agg(F.max("containment").alias("containment"))
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
