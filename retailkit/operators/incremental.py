@@ -294,7 +294,8 @@ class CustomerTable:
         affected = self._effective_contrib().join(touched, "customer_id", "left_semi")
         versions = [r["version"] for r in self._versions().select(F.max("version").alias("version")).collect()]
         version = (versions[0] if versions and versions[0] is not None else 0) + 1
-        summarize_customers(affected).withColumn("version", F.lit(version).cast("long")).write.mode(
+        # A customer whose every line was replaced gets an empty row, which removes them.
+        touched.join(summarize_customers(affected), "customer_id", "left").withColumn("version", F.lit(version).cast("long")).write.mode(
             "append"
         ).partitionBy("version").parquet(self.customers_path)
         rows = [(version, a) for a in pending]
@@ -338,4 +339,4 @@ class CustomerTable:
         latest = rows.groupBy("customer_id").agg(
             F.max_by(F.struct(*[c for c in CUSTOMER_COLUMNS if c != "customer_id"]), "version").alias("r")
         )
-        return latest.select("customer_id", *[F.col(f"r.{c}").alias(c) for c in CUSTOMER_COLUMNS[1:]])
+        return latest.where("r.frequency is not null").select("customer_id", *[F.col(f"r.{c}").alias(c) for c in CUSTOMER_COLUMNS[1:]])

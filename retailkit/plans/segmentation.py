@@ -18,6 +18,7 @@ from ..operators.cleaning import rfm_clean
 from ..operators.ranking import ROWS_PER_BUCKET, exact_quantiles
 from ..sources import sinks
 from ..sources import tables as S
+from .arrivals import work_folder
 
 
 def rfm_segmentation(
@@ -75,11 +76,25 @@ def rfm_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return _metrics(spark, folder)
 
 
-def rfm_segmentation_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The segmented customer table of a folder's invoice lines."""
+def _segmented(spark: SparkSession, folder: str) -> DataFrame:
     return rfm_segmentation(S.lines(spark, folder), S.rules(spark, folder))
 
 
+def _output_folder(spark: SparkSession, name: str, out_dir: str | None) -> str:
+    """``out_dir``, or a new folder under the session's checkpoint folder."""
+    path = out_dir or work_folder(spark, name)
+    if not path:
+        raise ValueError("pass out_dir or set spark.checkpoint.dir")
+    return path
+
+
+def rfm_segmentation_table(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The segmented customer table, written to ``out_dir`` in place of earlier output and read back."""
+    path = _output_folder(spark, "rfm-customers", out_dir)
+    sinks.write_parquet(_segmented(spark, folder), path)
+    return spark.read.parquet(path)
+
+
 def frequency_rank(spark: SparkSession, folder: str) -> DataFrame:
     """Tie-free ascending rank of each customer by ``(frequency, customer_id)``."""
     from ..operators.ranking import global_row_number
@@ -127,17 +142,17 @@ def segment_rule_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def rfm_segment_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Mean and count of recency, frequency and monetary per segment."""
-    return R.rfm_segment_summary(rfm_segmentation_table(spark, folder))
+    return R.rfm_segment_summary(_segmented(spark, folder))
 
 
 def segment_revenue_share(spark: SparkSession, folder: str) -> DataFrame:
     """How many customers and how much spend each segment holds, as counts and shares."""
-    return R.segment_revenue_share(rfm_segmentation_table(spark, folder))
+    return R.segment_revenue_share(_segmented(spark, folder))
 
 
 def segment_members(spark: SparkSession, folder: str, segment: str = "loyal_customers") -> DataFrame:
     """Ids of the customers in one segment."""
-    return R.segment_members(rfm_segmentation_table(spark, folder), segment)
+    return R.segment_members(_segmented(spark, folder), segment)
 
 
 def rfm_quintile_edges(spark: SparkSession, folder: str) -> DataFrame:
@@ -157,19 +172,10 @@ def rfm_quintile_edges(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def loyal_customers_export(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Ids of the loyal customers; written as a headed CSV folder when ``out_dir`` is given."""
-    members = segment_members(spark, folder, "loyal_customers")
-    if out_dir:
-        sinks.write_csv(members, out_dir)
-        return spark.read.option("header", True).schema("loyal_customers long").csv(out_dir)
-    return members
-
-
-def rfm_customer_count_row(rfm_customers: DataFrame, clv_customers: DataFrame) -> DataFrame:
-    """One row: the number of customers each job scores."""
-    return rfm_customers.agg(F.count("*").alias("rfm_customers")).crossJoin(
-        clv_customers.agg(F.count("*").alias("clv_customers"))
-    )
+    """Ids of the loyal customers, written to ``out_dir`` as a headed CSV folder and read back."""
+    path = _output_folder(spark, "loyal-customers", out_dir)
+    sinks.write_csv(segment_members(spark, folder, "loyal_customers"), path)
+    return spark.read.option("header", True).schema("loyal_customers long").csv(path)
 
 
 # Rank accuracy of the approximate edges: each is within n / APPROX_ACCURACY
