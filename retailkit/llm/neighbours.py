@@ -3,8 +3,15 @@
 The trees are fitted on a bounded sample and every vector is filed under one
 leaf of each tree.  A query walks all trees through one priority queue,
 nearest split first, and its distances to all vectors of the leaves it
-reaches are computed exactly.  Leaves with too many vectors, such as copies
-of one vector, are dealt to several tasks.
+reaches are computed exactly.
+
+How many leaves a query must reach depends on the vectors: a few where they
+form tight groups, most of them where they lie evenly in many dimensions.  So
+the exact neighbours of some queries are found first, and the visits are the
+fewest that reach the wanted share of them.
+
+Neighbouring leaves are searched together, one bin of them per task.  A leaf
+with too many vectors, such as copies of one vector, is dealt to several bins.
 
 Vectors that are null, zero, of another length than most, or hold a null or
 non-finite number take no part, nor do null ids.  Repeated rows count once.
@@ -13,6 +20,8 @@ non-finite number take no part, nor do null ids.  Repeated rows count once.
 from __future__ import annotations
 
 import heapq
+import math
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,8 +31,10 @@ from pyspark.sql import functions as F
 
 from retailkit.llm.common import stored
 
-#: Vectors the trees are fitted on at most, trees, vectors per leaf, leaves a query visits, vectors per task and leaf.
-SAMPLE, TREES, LEAF, VISITS, SHARE = 20_000, 4, 200, 40, 4_000
+#: Vectors the trees are fitted on at most, trees, vectors per leaf, vectors per bin.
+SAMPLE, TREES, LEAF, SHARE = 20_000, 2, 200, 8_000
+#: Queries answered exactly to set the visits, and the share of their neighbours to reach.
+TRIALS, REACHED = 200, 0.95
 
 
 class Tree:
@@ -52,6 +63,18 @@ class Tree:
         self.leaves += 1
         return -self.leaves
 
+    def file(self, rows: np.ndarray) -> np.ndarray:
+        """Leaf of each of ``rows``."""
+        leaves, todo = np.zeros(len(rows), np.int64), [(self.root, np.arange(len(rows)))]
+        while todo:
+            node, at = todo.pop()
+            if node < 0:
+                leaves[at] = -1 - node
+            elif len(at):
+                high = rows[at] @ self.directions[node] >= self.splits[node]
+                todo += [(self.children[node][0], at[~high]), (self.children[node][1], at[high])]
+        return leaves
+
 
 def search(trees: list[Tree], vector: np.ndarray, visits: int) -> list[tuple[int, int]]:
     """``(tree, leaf)`` of the ``visits`` leaves nearest to ``vector`` over all trees."""
@@ -70,52 +93,127 @@ def search(trees: list[Tree], vector: np.ndarray, visits: int) -> list[tuple[int
 
 def usable(vectors: DataFrame) -> DataFrame:
     """Distinct ``vec_id, embedding`` rows that can be compared."""
+    kind = "array<float>" if dict(vectors.dtypes)["embedding"] == "array<float>" else "array<double>"
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
+    rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast(kind))
     rows = rows.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0)).distinct()
     rows = stored(rows, "vectors")
     usual = rows.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
     return rows.where(F.size("embedding") == (usual.n if usual else 0))
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, visits: int = VISITS) -> DataFrame:
+def matrix(embeddings: pd.Series) -> np.ndarray:
+    return np.stack(embeddings).astype(np.float64)
+
+
+def closest(ids: np.ndarray, points: np.ndarray, query: int, vector: np.ndarray, rough: np.ndarray, k: int) -> list[tuple[int, int, float]]:
+    """``(position, id, distance)`` of the ``k`` points nearest to ``vector``, without the query itself.
+
+    ``rough`` holds squared distances up to rounding; those near the limit are computed again.
+    """
+    at = np.arange(len(ids))
+    if len(ids) > k + 1:
+        at = np.flatnonzero(rough <= np.partition(rough, k)[k] + 1e-9 * (1 + vector @ vector + np.abs(rough).max()))
+    far = np.sqrt(((points[at] - vector) ** 2).sum(axis=1))
+    best = np.lexsort((ids[at], far))[: k + 1]
+    return [(at[i], ids[at[i]], far[i]) for i in best if ids[at[i]] != query][:k]
+
+
+def visits_needed(trees: list[Tree], vectors: DataFrame, queries: DataFrame, k: int) -> int:
+    """Fewest leaves to visit that reach the wanted share of the exact neighbours of some queries."""
+    trials = queries.orderBy(F.xxhash64("vec_id"), "vec_id").limit(TRIALS).toPandas()
+    if not len(trials):
+        return 1
+    asked, wanted = trials["vec_id"].to_numpy(), matrix(trials["embedding"])
+
+    def exact(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                ids, points, out = batch["vec_id"].to_numpy(), matrix(batch["embedding"]), []
+                rough = (points**2).sum(axis=1) - 2 * wanted @ points.T + (wanted**2).sum(axis=1)[:, None]
+                leaves = np.stack([tree.file(points) for tree in trees], axis=1)
+                for n, (q, v) in enumerate(zip(asked, wanted)):
+                    out += [(n, i, far, leaves[at]) for at, i, far in closest(ids, points, q, v, rough[n], k)]
+                yield pd.DataFrame(out, columns=["trial", "vec_id", "score", "leaves"])
+
+    order = Window.partitionBy("trial").orderBy("score", "vec_id")
+    near = vectors.mapInPandas(exact, "trial int, vec_id long, score double, leaves array<long>")
+    near = near.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("trial", "leaves").collect()
+    places: dict[int, list] = {}
+    for row in near:
+        places.setdefault(row.trial, []).append(row.leaves)
+    needed = []
+    for trial, found in places.items():
+        turn = {place: n for n, place in enumerate(search(trees, wanted[trial], sum(t.leaves for t in trees)), 1)}
+        needed += [min(turn[place] for place in enumerate(leaves)) for leaves in found]
+    return sorted(needed)[math.ceil(REACHED * len(needed)) - 1] if needed else 1
+
+
+def bins(counts: dict[tuple[int, int], int]) -> dict[tuple[int, int], tuple[int, int]]:
+    """First bin and number of bins of every ``(tree, leaf)``, given its vectors; a bin holds a vector once, so one tree."""
+    out, last, held, tree = {}, 0, 0, 0
+    for place, n in sorted(counts.items()):
+        if held and (held + n > SHARE or place[0] != tree):
+            last, held = last + 1, 0
+        tree = place[0]
+        parts = -(-n // SHARE)
+        out[place] = (last, parts)
+        last, held = (last + parts, 0) if parts > 1 else (last, held + n)
+    return out
+
+
+def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` nearest of :func:`usable` ``vectors`` to each of ``queries``: ``query_id, rank, vec_id, score``."""
     total = vectors.count()
     sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).toPandas()
-    points = np.stack(sample["embedding"]) if len(sample) else np.zeros((0, 1))
+    points = matrix(sample["embedding"]) if len(sample) else np.zeros((0, 1))
     leaf = max(4, LEAF * len(points) // max(total, 1))
     trees = [Tree(points, leaf, seed) for seed in range(TREES)]
+    visits = visits_needed(trees, vectors, queries, k)
 
-    def route(count: int):
-        def routed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                rows = []
-                for i, v in zip(batch["vec_id"], batch["embedding"]):
-                    places = search(trees, v, count) if count else [(t, search([tree], v, 1)[0][1]) for t, tree in enumerate(trees)]
-                    rows += [(t << 32 | leaf, i, v) for t, leaf in places]
-                yield pd.DataFrame(rows, columns=["leaf", "vec_id", "embedding"])
+    def places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for t, tree in enumerate(trees if len(batch) else []):
+                leaves, counts = np.unique(tree.file(matrix(batch["embedding"])), return_counts=True)
+                yield pd.DataFrame({"tree": t, "leaf": leaves, "n": counts})
 
-        return routed
-
-    schema = "leaf long, vec_id long, embedding array<double>"
-    filed, asked = stored(vectors.mapInPandas(route(0), schema), "leaves"), queries.mapInPandas(route(visits), schema)
     # At most one row per leaf of the fitted trees.
-    parts = F.broadcast(stored(filed.groupBy("leaf").agg(F.ceil(F.count("*") / SHARE).cast("int").alias("parts")), "leaf-parts"))
-    filed = filed.join(parts, "leaf").withColumn("part", F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int"))
-    asked = asked.join(parts.select("leaf", F.col("parts").alias("shares")), "leaf").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
-
-    def closest(there: pd.DataFrame, here: pd.DataFrame) -> pd.DataFrame:
+    counts = vectors.mapInPandas(places, "tree int, leaf long, n long").groupBy("tree", "leaf").agg(F.sum("n").alias("n")).collect()
+    dealt = bins({(r.tree, r.leaf): r.n for r in counts})
+
+    def file(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for t, tree in enumerate(trees if len(batch) else []):
+                leaves = tree.file(matrix(batch["embedding"]))
+                spread = [dealt[t, n] for n in leaves.tolist()]
+                at = [first + zlib.crc32(str(i).encode()) % parts for (first, parts), i in zip(spread, batch["vec_id"])]
+                yield pd.DataFrame({"bin": at, "place": leaves * TREES + t, "vec_id": batch["vec_id"], "embedding": batch["embedding"]})
+
+    def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for i, v in zip(batch["vec_id"], batch["embedding"]):
+                reached: dict[int, list[int]] = {}
+                for t, n in search(trees, np.asarray(v, np.float64), visits):
+                    first, parts = dealt.get((t, n), (0, 0))
+                    for b in range(first, first + parts):
+                        reached.setdefault(b, []).append(n * TREES + t)
+                yield pd.DataFrame({"bin": list(reached), "places": list(reached.values()), "vec_id": i, "embedding": [v] * len(reached)})
+
+    def compare(there: pd.DataFrame, here: pd.DataFrame) -> pd.DataFrame:
         out = []
         if len(there) and len(here):
-            ids, points = there["vec_id"].to_numpy(), np.stack(there["embedding"])
-            for q, v in zip(here["vec_id"], here["embedding"]):
-                far = np.sqrt(((points - v) ** 2).sum(axis=1))
-                best = np.lexsort((ids, far))[: k + 1]
-                out += [(q, ids[i], far[i]) for i in best if ids[i] != q]
+            ids, points, place = there["vec_id"].to_numpy(), matrix(there["embedding"]), there["place"].to_numpy()
+            norms = (points**2).sum(axis=1)
+            for q, v, reached in zip(here["vec_id"], matrix(here["embedding"]), here["places"]):
+                at = np.flatnonzero(np.isin(place, reached))
+                rough = (norms - 2 * (points @ v) + v @ v)[at]
+                out += [(q, i, far) for _, i, far in closest(ids[at], points[at], q, v, rough, k)]
         return pd.DataFrame(out, columns=["query_id", "vec_id", "score"])
 
-    key = ["leaf", "part"]
-    found = filed.groupBy(key).cogroup(asked.groupBy(key)).applyInPandas(closest, "query_id long, vec_id long, score double")
+    kind = dict(vectors.dtypes)["embedding"]
+    filed = vectors.mapInPandas(file, f"bin long, place long, vec_id long, embedding {kind}")
+    asked = queries.mapInPandas(ask, f"bin long, places array<long>, vec_id long, embedding {kind}")
+    found = filed.groupBy("bin").cogroup(asked.groupBy("bin")).applyInPandas(compare, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
     ranked = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score")).withColumn("rank", F.row_number().over(order))
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

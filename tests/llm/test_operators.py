@@ -102,6 +102,17 @@ def test_neighbours_reach_most_of_the_exact_answer(spark):
     assert len(found) == 150 and hits >= 135
 
 
+def test_neighbours_are_found_in_a_table_of_many_leaves(spark):
+    points = np.random.default_rng(3).normal(size=(20_000, 64)).astype(np.float32)
+    vectors = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<float>")
+    vectors = neighbours.usable(vectors)
+    found, hits = neighbours.nearest(vectors, vectors.where("vec_id % 200 = 0")).collect(), 0
+    for q in range(0, 20_000, 200):
+        far = ((points - points[q]) ** 2).sum(axis=1)
+        hits += len({r.vec_id for r in found if r.query_id == q} & set(np.argsort(far)[1:11].tolist()))
+    assert len(found) == 1000 and hits >= 900
+
+
 def test_swapped_group_terms_do_not_change_the_score():
     swap = toxicity.swaps((("reds", "blues"),))
     texts = [f"the reds are awful{i % 3} people" for i in range(40)] + [f"the blues walk home{i % 3} now" for i in range(40)]
