@@ -27,22 +27,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group; rows without an id stay."""
-    found = simhash.near_duplicates(docs)
-    extra = stored(found.where("doc_id <> component_id").select("doc_id").distinct(), "duplicates")
-    kept = docs.join(extra, "doc_id", "left_anti").select(docs.columns)
-    repeated = found.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    repeated = stored(repeated, "repeated-ids")
-    once = kept.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).union(once)
+    """One document of each near-duplicate group, that with the smallest id."""
+    return simhash.without_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that contain no benchmark item."""
-    items = spark.read.parquet(f"{folder}/benchmark.parquet")
-    found = decontamination.contained_items(docs, items)
-    leaks = stored(found.select("doc_id").distinct(), "contaminated")
-    return docs.join(leaks, docs.doc_id.eqNullSafe(leaks.doc_id), "left_anti")
+    return decontamination.without_items(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

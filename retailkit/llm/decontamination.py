@@ -36,8 +36,8 @@ def with_shingles(df: DataFrame, text: str = "text") -> DataFrame:
     return hashed.withColumn("shingles", runs.when(n > 0, F.array(F.xxhash64("words"))).otherwise(F.array().cast("array<long>"))).drop("words")
 
 
-def contained_items(docs: DataFrame, items: DataFrame, threshold: float = CONTAINED) -> DataFrame:
-    """Pairs of ``docs(doc_id, text)`` and ``items(item_id, text)`` with their containment, where at least ``threshold``."""
+def matches(docs: DataFrame, items: DataFrame, threshold: float = CONTAINED) -> DataFrame:
+    """``doc`` (``doc_id``, ``text_hash``), ``item_key`` and ``containment`` of each text that holds at least ``threshold`` of an item."""
     item = F.struct("item_id", F.xxhash64("text").alias("text_hash")).alias("item_key")
     sets = with_shingles(items.where("text is not null").select(item, "text").distinct())
     sets = stored(sets.select("item_key", F.array_sort(F.array_distinct("shingles")).alias("item")), "benchmark-items")
@@ -54,10 +54,21 @@ def contained_items(docs: DataFrame, items: DataFrame, threshold: float = CONTAI
     candidates = hits.join(members.where("sketched"), "shingle").select("doc", "item_key", "n").distinct()
     checked = candidates.join(members.select("item_key", "shingle"), "item_key").join(hits, ["doc", "shingle"])
     shares = checked.groupBy("doc", "item_key", "n").agg((F.count("*") / F.col("n")).alias("containment"))
-    found = shares.where(F.col("containment") >= threshold).select("doc.doc_id", "item_key.item_id", "containment")
+    return shares.where(F.col("containment") >= threshold).select("doc", "item_key", "containment")
+
+
+def contained_items(docs: DataFrame, items: DataFrame, threshold: float = CONTAINED) -> DataFrame:
+    """Pairs of ``docs(doc_id, text)`` and ``items(item_id, text)`` with their containment, where at least ``threshold``."""
+    found = matches(docs, items, threshold).select("doc.doc_id", "item_key.item_id", "containment")
     return found.groupBy("doc_id", "item_id").agg(F.max("containment").alias("containment"))
 
 
+def without_items(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """Rows of ``docs(doc_id, text, ...)`` whose own text contains no item, whatever rows share their id."""
+    leaks = stored(matches(docs, items).select("doc.*").distinct(), "contaminated")
+    return docs.join(leaks, docs.doc_id.eqNullSafe(leaks.doc_id) & (F.xxhash64(docs.text) == leaks.text_hash), "left_anti")
+
+
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """:func:`contained_items` of every document and benchmark item."""
     return contained_items(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))

@@ -141,12 +141,17 @@ def components(edges: DataFrame) -> DataFrame:
         edges = stored(tied.union(least.select("a", F.col("m").alias("b"))).distinct(), "links")
 
 
+def grouped(prints: DataFrame, radius: int) -> DataFrame:
+    """``prints``, one row per ``fp``, with the ``root`` fingerprint of each one's component."""
+    roots = components(links(prints, radius))
+    return prints.join(roots, prints.fp == roots.node, "left").drop("node").withColumn("root", F.coalesce("root", "fp"))
+
+
 def near_duplicates(docs: DataFrame, words: int = WORDS, radius: int = RADIUS) -> DataFrame:
     """``doc_id``, ``fingerprint`` and ``component_id`` (smallest id in its component) of ``docs(doc_id, text)``."""
     rows = stored(docs.select("doc_id", fingerprint(F.col("text"), words).alias("fp")), "fingerprints")
     prints = stored(rows.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "fingerprints")
-    roots = components(links(prints, radius))
-    member = prints.join(roots, prints.fp == roots.node, "left").select("fp", "first_id", F.coalesce("root", "fp").alias("root"))
+    member = grouped(prints, radius)
     smallest = member.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = member.select("fp", "root").join(smallest, "root").select("fp", "component_id")
     return rows.join(named, "fp").select(
@@ -154,6 +159,30 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, radius: int = RADIUS) -
     )
 
 
+def without_near_duplicates(docs: DataFrame, words: int = WORDS, radius: int = RADIUS) -> DataFrame:
+    """One row of ``docs(doc_id, text, ...)`` per component: that with the smallest id, or any if none has an id.
+
+    Rows are told apart by id and text, since ids may be null or repeated.
+    """
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), fingerprint(F.col("text"), words).alias("fp"))
+    rows = stored(rows.groupBy("doc_id", "text_hash", "fp").agg(F.count("*").alias("copies")), "fingerprints")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash", "copies")).alias("first")
+    prints = stored(rows.groupBy("fp").agg(first), "fingerprints")
+    firsts = stored(grouped(prints, radius).groupBy("root").agg(F.min("first").alias("first")).select("first.*"), "kept")
+
+    def same(a: DataFrame, b: DataFrame, text_hash: Column) -> Column:
+        return a.doc_id.eqNullSafe(b.doc_id) & (text_hash == b.text_hash)
+
+    extra = stored(rows.join(firsts, same(rows, firsts, rows.text_hash), "left_anti").select("doc_id", "text_hash"), "duplicates")
+    kept = docs.join(extra, same(docs, extra, F.xxhash64(docs.text)), "left_anti")
+    repeated = stored(firsts.where("copies > 1").select("doc_id", "text_hash"), "repeated")
+    if repeated.isEmpty():
+        return kept
+    match = same(kept, repeated, F.xxhash64(kept.text))
+    once = kept.join(repeated, match, "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, match, "left_anti").union(once)
+
+
 def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """:func:`near_duplicates` of every document."""
     return near_duplicates(documents(spark, folder))
