@@ -7,9 +7,10 @@ it.  The sketch of an item therefore grows with its size class, the
 search loses nothing, and a document of any length is probed shingle by
 shingle.  Candidates are then checked on all shingles.
 
-Words are runs of letters and digits, in lower case.  A text of one to four
-words is a single shingle of all its words; texts without words match
-nothing.  A document id and an item id give at most one row, with the highest
+Words are runs of letters and digits, in lower case; in scripts written
+without spaces each letter is a word.  An item of one to four words is a
+single shingle of all its words, and documents are then also probed with word
+runs of that length; texts without words match nothing.  A document id and an item id give at most one row, with the highest
 containment among the texts that carry them; null ids count as one id.
 """
 
@@ -21,34 +22,41 @@ from pyspark.sql import functions as F
 from retailkit.llm.common import documents, stored
 
 WORDS, CONTAINED = 5, 0.8
+#: A letter of a script that is written without spaces between words.
+UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
 
 
-def with_shingles(df: DataFrame, text: str = "text") -> DataFrame:
-    """Replace ``text`` by ``shingles``, the hashes of its word shingles."""
-    words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
-    hashed = df.withColumn("words", F.transform(words, lambda w: F.xxhash64(w))).drop(text)
+def with_words(df: DataFrame) -> DataFrame:
+    """Replace ``text`` by ``words``, the hashes of its words."""
+    spaced = F.regexp_replace(F.lower("text"), UNSPACED, " $1 ")
+    words = F.filter(F.split(spaced, r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    return df.withColumn("words", F.transform(words, lambda w: F.xxhash64(w))).drop("text")
 
-    def shingle(i: Column) -> Column:
-        return F.xxhash64(*[F.get("words", i + k) for k in range(WORDS)])
 
-    n = F.size("words")
-    runs = F.when(n >= WORDS, F.transform(F.sequence(F.lit(0), F.greatest(n - WORDS, F.lit(0))), shingle))
-    return hashed.withColumn("shingles", runs.when(n > 0, F.array(F.xxhash64("words"))).otherwise(F.array().cast("array<long>"))).drop("words")
+def shingles(length: int) -> Column:
+    """Hashes of all runs of ``length`` in ``words``."""
+    last = F.size("words") - length
+    runs = F.transform(F.sequence(F.lit(0), F.greatest(last, F.lit(0))), lambda i: F.xxhash64(*[F.get("words", i + k) for k in range(length)]))
+    return F.when(last >= 0, runs).otherwise(F.array().cast("array<long>"))
 
 
 def matches(docs: DataFrame, items: DataFrame, threshold: float = CONTAINED) -> DataFrame:
     """``doc`` (``doc_id``, ``text_hash``), ``item_key`` and ``containment`` of each text that holds at least ``threshold`` of an item."""
     item = F.struct("item_id", F.xxhash64("text").alias("text_hash")).alias("item_key")
-    sets = with_shingles(items.where("text is not null").select(item, "text").distinct())
-    sets = stored(sets.select("item_key", F.array_sort(F.array_distinct("shingles")).alias("item")), "benchmark-items")
+    sets, whole = with_words(items.where("text is not null").select(item, "text").distinct()), shingles(WORDS)
+    for length in range(1, WORDS):
+        whole = F.when(F.size("words") == length, shingles(length)).otherwise(whole)
+    sets = sets.select("item_key", F.size("words").alias("length"), F.array_sort(F.array_distinct(whole)).alias("item"))
+    sets = stored(sets, "benchmark-items")
+    short = sorted(r.length for r in sets.where(F.col("length").between(1, WORDS - 1)).select("length").distinct().collect())
     kept = F.floor(F.size("item") * F.lit(1 - threshold) + 1e-9) + 1
     members = sets.select("item_key", F.size("item").alias("n"), kept.alias("kept"), F.posexplode("item").alias("at", "shingle"))
     members = stored(members.select("item_key", "n", "shingle", (F.col("at") < F.col("kept")).alias("sketched")), "benchmark-shingles")
 
     # The documents are read once, for the shingles that any item has.
     doc = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
-    probes = with_shingles(docs.where("text is not null").select(doc.alias("doc"), "text"))
-    probes = probes.select("doc", F.explode_outer("shingles").alias("shingle"))
+    probes = with_words(docs.where("text is not null").select(doc.alias("doc"), "text"))
+    probes = probes.select("doc", F.explode(F.concat(*[shingles(n) for n in [WORDS, *short]])).alias("shingle"))
     hits = stored(probes.join(members.select("shingle").distinct(), "shingle").distinct(), "benchmark-hits")
 
     candidates = hits.join(members.where("sketched"), "shingle").select("doc", "item_key", "n").distinct()

@@ -87,6 +87,15 @@ def test_contained_items_match_shingle_sets(spark):
     assert {(r.doc_id, r.item_id, round(r.containment, 3)) for r in found.collect()} == {(1, 1, 1.0), (1, 2, 1.0), (2, 1, 0.808), (2, 2, 1.0)}
 
 
+def test_short_items_and_scripts_without_spaces_are_found_inside_documents(spark):
+    items = [(1, "Blue whale"), (2, "鲸鱼是最大的动物"), (3, "whale")]
+    docs = [(1, "There a blue whale swims by the shore"), (2, "我们知道鲸鱼是最大的动物之一"), (3, "blue sky, whale song"), (4, "blue whale"), (5, "whales")]
+    found = decontamination.contained_items(
+        spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    )
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 1), (1, 3), (2, 2), (3, 3), (4, 1), (4, 3)}
+
+
 def test_neighbours_reach_most_of_the_exact_answer(spark):
     rng = np.random.default_rng(2)
     points = rng.normal(size=(1500, 8)).round(3)
