@@ -1,9 +1,11 @@
 """Spelling variants: rare words that are one edit away from a much more frequent word.
 
 A word becomes a point: its length and how often it has each letter.  One
-inserted, deleted or replaced letter moves that point by an L1 distance of at
-most two, so a k-d tree whose boxes are pruned at distance two finds every
-word that is one edit away; the order of the letters is then checked.
+replaced letter moves one count up and another down by one; one inserted
+letter moves the length and one count up.  So words one edit apart lie within
+L1 distance two, a k-d tree pruned by its boxes finds all of them, and the
+order of the letters is then checked.  Each word is looked up among those of
+its own length and those one letter longer.
 
 A first tree, fitted on a bounded sample of words, deals all words to cells.
 Each word is filed in one cell and looked up in every cell within reach.  A
@@ -29,10 +31,14 @@ from pyspark.sql import functions as F
 from retailkit.llm.common import stored
 
 #: Words the first tree is fitted on at most, words per cell, and per leaf of the tree inside a cell.
-SAMPLE, CELL, LEAF = 50_000, 4_000, 24
+SAMPLE, CELL, LEAF = 50_000, 16_000, 96
 #: Letters are counted in so many groups, by code point: groups never lengthen a distance.
 GROUPS = 32
-REACH = 2
+#: Counts above this are cut to it, which shortens distances only; squares of points then stay exact in float32.
+MOST = 500
+FIRST = np.eye(1, GROUPS + 1, dtype=np.int16)  # one more letter, as a move of the length alone
+#: How far the counts of a near word may be up and down in all: after a replaced letter, or an inserted one.
+NEAR, OWN = ((1, 1), (2, 0)), ((0, 0),)
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -58,7 +64,7 @@ def points(words: list[str]) -> np.ndarray:
     lengths = np.fromiter(map(len, words), np.int64, len(words))
     cells = np.repeat(np.arange(len(words)), lengths) * GROUPS + codes(words) % GROUPS
     letters = np.bincount(cells, minlength=len(words) * GROUPS).reshape(-1, GROUPS)
-    return np.minimum(np.column_stack([lengths, letters]), 30_000).astype(np.int16)
+    return np.minimum(np.column_stack([lengths, letters]), MOST).astype(np.int16)
 
 
 def grow(rows: np.ndarray, leaf: int) -> tuple[object, list[np.ndarray]]:
@@ -83,26 +89,37 @@ def grow(rows: np.ndarray, leaf: int) -> tuple[object, list[np.ndarray]]:
     return node(np.arange(len(rows))), members
 
 
-def reached(tree: object, rows: np.ndarray, reach: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Each leaf whose box lies within L1 distance ``reach`` of some of ``rows``, with the places of those."""
-    none = (-1, 1 << 15)
+def reached(tree: object, rows: np.ndarray, moves: tuple[tuple[int, int], ...]) -> Iterator[tuple[int, np.ndarray]]:
+    """Each leaf whose box some of ``rows`` reach by one of ``moves``, with the places of those rows.
 
-    def visit(node: object, at: np.ndarray, far: np.ndarray, box: dict[int, tuple[int, int]]):
+    A move is how far counts may go up and how far down, each summed over all counts.
+    """
+    whole = (0, MOST)
+
+    def visit(node: object, at: np.ndarray, up: np.ndarray, down: np.ndarray, box: dict[int, tuple[int, int]]):
         if not len(at):
             return
         if isinstance(node, int):
             yield node, at
             return
         by, split, left, right = node
-        low, high = box.get(by, none)
-        x = rows[at, by].astype(np.int32)
-        before = np.maximum(np.maximum(low - x, x - high), 0)
+        low, high = box.get(by, whole)
+        x = rows[at, by]
+        ups, downs = up - np.maximum(low - x, 0), down - np.maximum(x - high, 0)
         for child, side in ((left, (low, split)), (right, (split + 1, high))):
-            now = far - before + np.maximum(np.maximum(side[0] - x, x - side[1]), 0)
-            near = now <= reach
-            yield from visit(child, at[near], now[near], {**box, by: side})
+            more, less = ups + np.maximum(side[0] - x, 0), downs + np.maximum(x - side[1], 0)
+            near = np.logical_or.reduce([(more <= u) & (less <= d) for u, d in moves])
+            yield from visit(child, at[near], more[near], less[near], {**box, by: side})
+
+    none = np.zeros(len(rows), np.int16)
+    yield from visit(tree, np.arange(len(rows)), none, none, {})
+
 
-    yield from visit(tree, np.arange(len(rows)), np.zeros(len(rows), np.int32), {})
+def sides(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two matrices of ``rows`` such that the first times the second's transpose holds squared distances."""
+    rows = rows.astype(np.float32)
+    squares, ones = (rows**2).sum(axis=1, keepdims=True), np.ones((len(rows), 1), np.float32)
+    return np.hstack([-2 * rows, squares, ones]), np.hstack([rows, ones, squares])
 
 
 def one_edit(short: np.ndarray, long: np.ndarray) -> np.ndarray:
@@ -118,32 +135,36 @@ def one_edit(short: np.ndarray, long: np.ndarray) -> np.ndarray:
 class Shelf:
     """The words of one cell, with a k-d tree for each length."""
 
-    def __init__(self, words: pd.Series, counts: pd.Series):
+    def __init__(self, words: pd.DataFrame):
         self.by_length = {}
-        for length, group in words.groupby(words.str.len()):
-            held = group.tolist()
+        for length, group in words.groupby(words["word"].str.len()):
+            held = group["word"].tolist()
             rows = points(held)
             tree, members = grow(rows, LEAF)
-            self.by_length[length] = (np.array(held, object), counts[group.index].to_numpy(), rows, codes(held).reshape(-1, length), tree, members)
+            there = sides(rows)[1]
+            shelves = [(inside, there[inside].T) for inside in members]
+            self.by_length[length] = (np.array(held, object), group["n"].to_numpy(), codes(held).reshape(-1, length), tree, shelves)
 
-    def near(self, asked: pd.Series) -> pd.DataFrame:
-        """``word, other, other_n`` for each asked word and each held word one edit away."""
+    def near(self, asked: pd.DataFrame) -> pd.DataFrame:
+        """``word, other, other_n`` both ways for each asked word and each held word one edit away, if not shorter."""
         found = []
-        for length, group in asked.groupby(asked.str.len()):
-            words = np.array(group.tolist(), object)
-            rows, letters = points(group.tolist()), codes(group.tolist()).reshape(-1, length)
-            for other in (length - 1, length, length + 1):
-                if other not in self.by_length:
+        for length, group in asked.groupby(asked["word"].str.len()):
+            words, n = np.array(group["word"].tolist(), object), group["n"].to_numpy()
+            rows, letters = points(group["word"].tolist()), codes(group["word"].tolist()).reshape(-1, length)
+            here = sides(rows)[0]
+            for longer, moves in ((0, ((1, 1),)), (1, ((1, 0),))):
+                if length + longer not in self.by_length:
                     continue
-                held, counts, there, order, tree, members = self.by_length[other]
-                for leaf, at in reached(tree, rows, REACH):
-                    inside = members[leaf]
-                    far = np.abs(rows[at][:, None, :] - there[inside][None]).sum(axis=2, dtype=np.int32)
-                    i, j = np.nonzero(far <= REACH)
+                held, counts, order, tree, shelves = self.by_length[length + longer]
+                for leaf, at in reached(tree, np.minimum(rows + longer * FIRST, MOST), moves):
+                    inside, there = shelves[leaf]
+                    i, j = np.divmod(np.flatnonzero(here[at] @ there <= 2), len(inside))
                     i, j = at[i], inside[j]
-                    ends = (letters[i], order[j]) if length <= other else (order[j], letters[i])
-                    right = one_edit(*ends)
-                    found.append((words[i[right]], held[j[right]], counts[j[right]]))
+                    right = one_edit(letters[i], order[j])
+                    i, j = i[right], j[right]
+                    found.append((words[i], held[j], counts[j]))
+                    if longer:
+                        found.append((held[j], words[i], n[i]))
         columns = [np.concatenate(c) for c in zip(*found)] if found else [[], [], []]
         return pd.DataFrame(dict(zip(("word", "other", "other_n"), columns))).astype({"other_n": "int64"})
 
@@ -156,7 +177,7 @@ def near_words(words: DataFrame) -> DataFrame:
 
     def sizes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [(leaf, len(at)) for leaf, at in reached(tree, points(batch["word"].tolist()), 0)]
+            found = [(leaf, len(at)) for leaf, at in reached(tree, points(batch["word"].tolist()), OWN)]
             yield pd.DataFrame(found, columns=["leaf", "n"])
 
     # One row per leaf of the fitted tree.
@@ -169,11 +190,11 @@ def near_words(words: DataFrame) -> DataFrame:
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = points(batch["word"].tolist())
-            for leaf, at in reached(tree, rows, 0):
+            for leaf, at in reached(tree, rows, OWN):
                 own = batch.iloc[at]
                 cell = [first[leaf] + zlib.crc32(w.encode()) % parts[leaf] for w in own["word"]]
                 yield own.assign(cell=cell, asks=False)
-            for leaf, at in reached(tree, rows, REACH):
+            for leaf, at in reached(tree, rows, NEAR):
                 for part in range(parts.get(leaf, 0)):
                     yield batch.iloc[at].assign(cell=first[leaf] + part, asks=True)
 
@@ -186,9 +207,8 @@ def near_words(words: DataFrame) -> DataFrame:
                 held.append(rows[~rows["asks"]])
                 if rows["asks"].any():
                     if shelf is None:
-                        mine = pd.concat(held, ignore_index=True)
-                        shelf, held = Shelf(mine["word"], mine["n"]), []
-                    yield shelf.near(rows.loc[rows["asks"], "word"])
+                        shelf, held = Shelf(pd.concat(held)), []
+                    yield shelf.near(rows[rows["asks"]])
 
     dealt = words.select("word", "n").mapInPandas(deal, "word string, n long, cell long, asks boolean")
     return dealt.repartition("cell").sortWithinPartitions("cell", "asks").mapInPandas(search, "word string, other string, other_n long")
