@@ -16,6 +16,7 @@ import base64
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import sha256
 
 import pandas as pd
 import regex
@@ -107,17 +108,27 @@ def decode(ids: Column, path: str) -> Column:
     return decoded(ids)
 
 
+def digests(text: Column, path: str) -> Column:
+    """``n_tokens``, ``ids_sha256`` and ``decoded_sha256`` of a text that is encoded and decoded again.
+
+    Ids and decoded bytes stay in the task, which is all that most checks of a corpus need.
+    """
+
+    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def digested(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        bpe = codec(path)
+        for texts in batches:
+            packed = map(bpe.encode, texts)
+            rows = [(len(ids) // 4, sha256(ids).hexdigest(), sha256(bpe.decode(ids)).hexdigest()) for ids in packed]
+            yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return digested(text)
+
+
 def encoded_digests(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
     """Token count per document, with digests of its ids and of the bytes decoded from them."""
-    path = tokenizer_file("byte_bpe_50k.tiktoken", tokenizers)
-    ids = docs.select("doc_id", encode(F.col("text"), path).alias("ids"))
-    both = ids.withColumn("decoded", decode(F.col("ids"), path))
-    return both.select(
-        "doc_id",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    found = digests(F.col("text"), tokenizer_file("byte_bpe_50k.tiktoken", tokenizers))
+    return docs.select("doc_id", found.alias("found")).select("doc_id", "found.*")
 
 
 def document_encodings(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:

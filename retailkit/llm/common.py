@@ -5,7 +5,7 @@ from __future__ import annotations
 import heapq
 import os
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,6 +55,11 @@ def labelled(docs: DataFrame, labels: DataFrame, label: str, limit: int) -> Data
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label")
 
 
+def slices(n: int, size: int = 500) -> Iterator[slice]:
+    """Cuts of a batch, so that results leave a task in small parts; one empty cut for an empty batch."""
+    return (slice(i, i + size) for i in range(0, max(n, 1), size))
+
+
 def merge_pairs(symbols: list, rank: Callable) -> int:
     """Byte-pair merging with a heap over a linked list; returns the number of merges.
 

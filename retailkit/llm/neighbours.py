@@ -44,7 +44,7 @@ class Tree:
         self.rng, self.leaf, self.leaves = np.random.default_rng(seed), leaf, 0
         self.directions, self.splits, self.children = [], [], []
         self.root = self.grow(sample)
-        self.directions = np.array(self.directions).reshape(len(self.splits), -1)
+        self.directions = np.array(self.directions).reshape(len(self.splits), sample.shape[1])
 
     def grow(self, rows: np.ndarray) -> int:
         if len(rows) > self.leaf:
@@ -76,11 +76,16 @@ class Tree:
         return leaves
 
 
-def search(trees: list[Tree], vector: np.ndarray, visits: int) -> list[tuple[int, int]]:
-    """``(tree, leaf)`` of the ``visits`` leaves nearest to ``vector`` over all trees."""
+def search(
+    trees: list[Tree], vector: np.ndarray, visits: int, sizes: dict[tuple[int, int], int] | None = None, least: int = 0
+) -> list[tuple[int, int]]:
+    """``(tree, leaf)`` of the ``visits`` leaves nearest to ``vector`` over all trees.
+
+    More leaves follow until those of one tree hold at least ``least`` vectors, given their ``sizes``.
+    """
     sides = [t.directions @ vector - t.splits if t.splits else None for t in trees]
-    heap, found = [(0.0, k, t.root) for k, t in enumerate(trees)], []
-    while heap and len(found) < visits:
+    heap, found, held = [(0.0, k, t.root) for k, t in enumerate(trees)], [], [0] * len(trees)
+    while heap and (len(found) < visits or max(held) < least):
         far, k, node = heapq.heappop(heap)
         while node >= 0:
             side = sides[k][node]
@@ -88,6 +93,7 @@ def search(trees: list[Tree], vector: np.ndarray, visits: int) -> list[tuple[int
             heapq.heappush(heap, (max(far, abs(side)), k, low if side >= 0 else high))
             node = high if side >= 0 else low
         found.append((k, -1 - node))
+        held[k] += (sizes or {}).get(found[-1], 0)
     return found
 
 
@@ -179,7 +185,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
 
     # At most one row per leaf of the fitted trees.
     counts = vectors.mapInPandas(places, "tree int, leaf long, n long").groupBy("tree", "leaf").agg(F.sum("n").alias("n")).collect()
-    dealt = bins({(r.tree, r.leaf): r.n for r in counts})
+    sizes = {(r.tree, r.leaf): r.n for r in counts}
+    dealt = bins(sizes)
 
     def file(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -187,33 +194,46 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
                 leaves = tree.file(matrix(batch["embedding"]))
                 spread = [dealt[t, n] for n in leaves.tolist()]
                 at = [first + zlib.crc32(str(i).encode()) % parts for (first, parts), i in zip(spread, batch["vec_id"])]
-                yield pd.DataFrame({"bin": at, "place": leaves * TREES + t, "vec_id": batch["vec_id"], "embedding": batch["embedding"]})
+                places = [[p] for p in (leaves * TREES + t).tolist()]
+                yield pd.DataFrame({"bin": at, "asks": False, "places": places, "vec_id": batch["vec_id"], "embedding": batch["embedding"]})
 
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for i, v in zip(batch["vec_id"], batch["embedding"]):
                 reached: dict[int, list[int]] = {}
-                for t, n in search(trees, np.asarray(v, np.float64), visits):
+                for t, n in search(trees, np.asarray(v, np.float64), visits, sizes, k + 1):
                     first, parts = dealt.get((t, n), (0, 0))
                     for b in range(first, first + parts):
                         reached.setdefault(b, []).append(n * TREES + t)
-                yield pd.DataFrame({"bin": list(reached), "places": list(reached.values()), "vec_id": i, "embedding": [v] * len(reached)})
-
-    def compare(there: pd.DataFrame, here: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        if len(there) and len(here):
-            ids, points, place = there["vec_id"].to_numpy(), matrix(there["embedding"]), there["place"].to_numpy()
-            norms = (points**2).sum(axis=1)
-            for q, v, reached in zip(here["vec_id"], matrix(here["embedding"]), here["places"]):
-                at = np.flatnonzero(np.isin(place, reached))
-                rough = (norms - 2 * (points @ v) + v @ v)[at]
-                out += [(q, i, far) for _, i, far in closest(ids[at], points[at], q, v, rough, k)]
-        return pd.DataFrame(out, columns=["query_id", "vec_id", "score"])
+                yield pd.DataFrame({"bin": list(reached), "asks": True, "places": list(reached.values()), "vec_id": i, "embedding": [v] * len(reached)})
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # A bin's vectors come before the queries, which pass through in batches.
+        current, parts, held = None, [], None
+        for batch in batches:
+            out = []
+            for key, rows in batch.groupby("bin", sort=False):
+                if key != current:
+                    current, parts, held = key, [], None
+                parts.append(rows[~rows["asks"]])
+                here = rows[rows["asks"]]
+                if held is None and len(here):
+                    there, parts = pd.concat(parts), []
+                    held = there["vec_id"].to_numpy(), matrix(there["embedding"]) if len(there) else None, there["places"].str[0].to_numpy()
+                    norms = (held[1] ** 2).sum(axis=1) if len(there) else None
+                if len(here) and len(held[0]):
+                    ids, points, place = held
+                    for q, v, reached in zip(here["vec_id"], matrix(here["embedding"]), here["places"]):
+                        at = np.flatnonzero(np.isin(place, reached))
+                        rough = (norms - 2 * (points @ v) + v @ v)[at]
+                        out += [(q, i, far) for _, i, far in closest(ids[at], points[at], q, v, rough, k)]
+            yield pd.DataFrame(out, columns=["query_id", "vec_id", "score"])
 
     kind = dict(vectors.dtypes)["embedding"]
-    filed = vectors.mapInPandas(file, f"bin long, place long, vec_id long, embedding {kind}")
-    asked = queries.mapInPandas(ask, f"bin long, places array<long>, vec_id long, embedding {kind}")
-    found = filed.groupBy("bin").cogroup(asked.groupBy("bin")).applyInPandas(compare, "query_id long, vec_id long, score double")
+    schema = f"bin long, asks boolean, places array<long>, vec_id long, embedding {kind}"
+    dealt_rows = vectors.mapInPandas(file, schema).union(queries.mapInPandas(ask, schema))
+    dealt_rows = dealt_rows.repartition("bin").sortWithinPartitions("bin", "asks")
+    found = dealt_rows.mapInPandas(compare, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
     ranked = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score")).withColumn("rank", F.row_number().over(order))
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -18,8 +18,10 @@ empty text is a record that holds only the end id.  No document gives no files.
 
 from __future__ import annotations
 
+import math
 import struct
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -29,9 +31,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from retailkit.llm.common import CACHE_LIMIT, documents, new_folder, stored, tokenizer_file
+from retailkit.llm.common import CACHE_LIMIT, documents, new_folder, slices, stored, tokenizer_file
+from retailkit.llm.token_counts import byte_letters
 
 LENGTH, CHECK, HEAD = struct.Struct("<Q"), struct.Struct("<I"), struct.Struct("<?q")
+#: Bytes of text that a record file takes on average; files are read back whole.
+FILE_BYTES = 24 << 20
 INDEX = "path string, offset long, bytes long, doc_id long, start long, n_tokens long, ids_crc32 long"
 
 
@@ -39,17 +44,27 @@ class WordEncoder(dict):
     """Packed ids of each word seen so far.
 
     The vocabulary drops white space and never joins across it, so a text's
-    ids are those of its words in turn.
+    ids are those of its words in turn.  Nor does it join letters with a comma
+    or full stop.  Words of Latin letters go straight to the merges, which is
+    more than twice as fast as the library's whole chain of steps.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
+        self.merges = self.tokenizer.model.tokenize
+        self.letters = {byte: letter for letter, byte in byte_letters().items()}
 
     def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        if word.isalpha() and max(word) <= "\xff":
+            ids = [t.id for t in self.merges(word.lower().encode().decode("latin-1").translate(self.letters))]
+        elif word[-1:] in (",", ".") and word[-2:-1].isalpha():
+            return self[word[:-1]] + self[word[-1]]
+        else:
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        packed = array("I", ids).tobytes()
         if len(word) <= 64:
-            self[word] = ids
-        return ids
+            self[word] = packed
+        return packed
 
     def encode(self, text: str | None) -> bytes:
         if len(self) > CACHE_LIMIT:
@@ -62,7 +77,6 @@ def encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
-
 def masked(data: bytes) -> bytes:
     """crc32, rotated and shifted so that a checksum of checksums stays useful."""
     crc = zlib.crc32(data)
@@ -99,7 +113,8 @@ def frames(doc_id: Column, text: Column, path: str, end_id: int) -> Column:
     def framed(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         encode = encoder(path).encode
         for keys, texts in batches:
-            yield pd.Series([frame(k and int(k), encode(t) + end) for k, t in zip(keys, texts)], dtype=object)
+            for some in slices(len(keys)):
+                yield pd.Series([frame(k and int(k), encode(t) + end) for k, t in zip(keys[some], texts[some])], dtype=object)
 
     return framed(doc_id.cast("string"), text)
 
@@ -107,7 +122,8 @@ def frames(doc_id: Column, text: Column, path: str, end_id: int) -> Column:
 def write_records(docs: DataFrame, folder: str, path: str, end_id: int) -> None:
     """Write ``docs(doc_id, text)`` as record files in a new ``folder``."""
     order = [F.col("doc_id").asc_nulls_first(), F.xxhash64("text")]
-    rows = docs.select("doc_id", "text").repartitionByRange(*order).sortWithinPartitions(*order)
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    rows = docs.select("doc_id", "text").repartitionByRange(math.ceil(size / FILE_BYTES) or 1, *order).sortWithinPartitions(*order)
     rows.select(frames(F.col("doc_id"), F.col("text"), path, end_id).cast("string").alias("value")).write.text(folder)
 
 

@@ -122,6 +122,22 @@ def test_neighbours_are_found_in_a_table_of_many_leaves(spark):
     assert len(found) == 1000 and hits >= 900
 
 
+@pytest.mark.parametrize("total", [0, 1, 5, 150])
+def test_neighbours_in_small_tables(spark, total):
+    rows = [(i, [float(i + 1), 1.0]) for i in range(total)]
+    vectors = neighbours.usable(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))
+    found = neighbours.nearest(vectors, vectors.where("vec_id = 0")).collect()
+    assert [r.vec_id for r in sorted(found)] == list(range(1, total))[:10]
+
+
+def test_a_query_far_from_many_copies_has_ten_neighbours(spark):
+    points = np.random.default_rng(6).normal(size=(40, 4)).round(2)
+    rows = [(i, [1.0, 2.0, 3.0, 4.0]) for i in range(2_000)] + [(5_000 + i, (100 + p).tolist()) for i, p in enumerate(points[:3])]
+    vectors = neighbours.usable(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    found = sorted(neighbours.nearest(vectors, vectors.where("vec_id >= 5000")).collect())
+    assert len(found) == 30 and {r.vec_id for r in found if r.rank > 2} == set(range(8))
+
+
 def test_swapped_group_terms_do_not_change_the_score():
     swap = toxicity.swaps((("reds", "blues"),))
     texts = [f"the reds are awful{i % 3} people" for i in range(40)] + [f"the blues walk home{i % 3} now" for i in range(40)]
