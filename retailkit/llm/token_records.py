@@ -44,8 +44,8 @@ class WordEncoder(dict):
     """Packed ids of each word seen so far.
 
     The vocabulary drops white space and never joins across it, so a text's
-    ids are those of its words in turn.  Nor does it join letters with a comma
-    or full stop.  Words of Latin letters go straight to the merges, which is
+    ids are those of its words in turn.  Nor does it join a Latin letter with a
+    comma or full stop.  Words of Latin letters go straight to the merges, which is
     more than twice as fast as the library's whole chain of steps.
     """
 
@@ -57,7 +57,7 @@ class WordEncoder(dict):
     def __missing__(self, word: str) -> bytes:
         if word.isalpha() and max(word) <= "\xff":
             ids = [t.id for t in self.merges(word.lower().encode().decode("latin-1").translate(self.letters))]
-        elif word[-1:] in (",", ".") and word[-2:-1].isalpha():
+        elif word[-1:] in (",", ".") and word[-2:-1].isalpha() and word[-2] <= "\xff":
             return self[word[:-1]] + self[word[-1]]
         else:
             ids = self.tokenizer.encode(word, add_special_tokens=False).ids
