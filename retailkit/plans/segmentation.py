@@ -18,7 +18,6 @@ from ..operators.cleaning import rfm_clean
 from ..operators.ranking import ROWS_PER_BUCKET, exact_quantiles
 from ..sources import sinks
 from ..sources import tables as S
-from .arrivals import work_folder
 
 
 def rfm_segmentation(
@@ -80,17 +79,9 @@ def _segmented(spark: SparkSession, folder: str) -> DataFrame:
     return rfm_segmentation(S.lines(spark, folder), S.rules(spark, folder))
 
 
-def _output_folder(spark: SparkSession, name: str, out_dir: str | None) -> str:
-    """``out_dir``, or a new folder under the session's checkpoint folder."""
-    path = out_dir or work_folder(spark, name)
-    if not path:
-        raise ValueError("pass out_dir or set spark.checkpoint.dir")
-    return path
-
-
 def rfm_segmentation_table(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """The segmented customer table, written to ``out_dir`` in place of earlier output and read back."""
-    path = _output_folder(spark, "rfm-customers", out_dir)
+    path = sinks.output_folder(spark, "rfm-customers", out_dir)
     sinks.write_parquet(_segmented(spark, folder), path)
     return spark.read.parquet(path)
 
@@ -173,7 +164,7 @@ def rfm_quintile_edges(spark: SparkSession, folder: str) -> DataFrame:
 
 def loyal_customers_export(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Ids of the loyal customers, written to ``out_dir`` as a headed CSV folder and read back."""
-    path = _output_folder(spark, "loyal-customers", out_dir)
+    path = sinks.output_folder(spark, "loyal-customers", out_dir)
     sinks.write_csv(segment_members(spark, folder, "loyal_customers"), path)
     return spark.read.option("header", True).schema("loyal_customers long").csv(path)
 

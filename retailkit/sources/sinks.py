@@ -6,7 +6,19 @@ failure leaves exactly one copy of the result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ..session import checkpoint_dir
+
+
+def output_folder(spark: SparkSession, name: str, out_dir: str | None = None) -> str:
+    """``out_dir``, or a new folder under the session's checkpoint folder."""
+    root = checkpoint_dir(spark)
+    if not out_dir and not root:
+        raise ValueError("pass out_dir or set spark.checkpoint.dir")
+    return out_dir or f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import pytest
 
-from retailkit.plans import arrivals, grouped, lifetime, profile, segmentation, streams
+from retailkit.plans import arrivals, behaviour, grouped, lifetime, profile, segmentation, streams
 from retailkit.plans import sql as Q
 
 from .conftest import assert_same_rows, duck
 
 QUERIES = {
+    "net_purchase_lines": behaviour.net_purchase_lines,
+    "product_affinity": behaviour.product_affinity,
+    "product_catalogue": behaviour.product_catalogue,
+    "cohort_retention": behaviour.cohort_retention,
+    "customer_segment_history": behaviour.customer_segment_history,
     "rfm_clean_lines": segmentation.rfm_clean_lines,
     "rfm_metrics": segmentation.rfm_metrics,
     "rfm_segmentation": segmentation.rfm_segmentation_table,
