@@ -1,10 +1,12 @@
 """BG/NBD purchase model and Gamma-Gamma spend model, fitted and scored on Spark.
 
 Fitting is penalised maximum likelihood: minimise ``-mean(ll) + penalizer *
-sum(parameter ** 2)`` over the logs of the parameters with BFGS.  The
-driver only holds the three or four parameters; every objective and
-gradient evaluation is one aggregate over the per-customer table, so the
-customers never leave the executors.  While fitting BG/NBD, recency and
+sum(parameter ** 2)`` over the logs of the parameters with BFGS.  Every
+objective and gradient evaluation is one Spark aggregate, so customers never
+leave the executors.  The purchase model sees customers only through their
+frequency, recency and tenure, which are counts and whole days: customers who
+share all three are grouped once and weighted, and no step scans customers
+again.  While fitting BG/NBD, recency and
 tenure are divided by the largest tenure and the fitted ``alpha`` is scaled
 back afterwards; the penalty applies to the scaled ``alpha``.
 
@@ -87,6 +89,9 @@ class SpendModel:
 # Gradient size accepted when the line search can no longer decrease the
 # objective measurably (sums of many rows are exact only to rounding).
 NUMERICAL_GTOL = 1e-5
+# Relative rounding of sums whose parts arrive in any order; near the optimum
+# a full step may look that much worse without being so.
+ROUNDING = 1e-13
 
 
 def bfgs_steps(x0: np.ndarray, gtol: float = 1e-8, max_iter: int = 400):
@@ -118,7 +123,7 @@ def bfgs_steps(x0: np.ndarray, gtol: float = 1e-8, max_iter: int = 400):
             xn = x + step * p
             fn, gn = yield xn
             evals += 1
-            if np.isfinite(fn) and fn <= f + 1e-4 * step * slope:
+            if np.isfinite(fn) and fn <= f + 1e-4 * step * slope + ROUNDING * abs(f):
                 accepted = True
                 break
             step *= 0.5
@@ -198,11 +203,8 @@ class _ArrayMath:
     log = staticmethod(np.log)
 
 
-# Largest frequency histogram brought to the driver; beyond it the
-# frequency-only terms are summed by Spark instead.
-MAX_HISTOGRAM_ROWS = 2_000_000
 # Fits run together in one lockstep loop; their parameters are broadcast.
-MAX_GROUPS = 10_000
+WAVE = 10_000
 GROUP = "_fit_group"
 
 
@@ -269,10 +271,7 @@ def _group_checks(df: DataFrame, x: str, tx: str | None, big_t: str | None, m: s
         ]
     if m:
         aggs.append(F.count_if(F.col(m).isNull() | (F.col(m) <= 0)).alias("bad_m"))
-    rows = df.groupBy(GROUP).agg(*aggs).limit(MAX_GROUPS + 1).collect()
-    if len(rows) > MAX_GROUPS:
-        raise ModelInputError(f"more than {MAX_GROUPS} fits at once")
-    return {r[GROUP]: r.asDict() for r in rows}
+    return {r[GROUP]: r.asDict() for r in df.groupBy(GROUP).agg(*aggs).collect()}  # one row per fit
 
 
 def _input_error(row: dict | None, needs_time: bool, needs_spend: bool) -> str | None:
@@ -294,40 +293,29 @@ def _input_error(row: dict | None, needs_time: bool, needs_spend: bool) -> str |
 class _CountSums:
     """Sums over customers of terms that depend on a customer only through ``x``, per fit group.
 
-    The frequency histogram has at most about ``sqrt(2 * invoices)`` rows
-    per group; it is brought to the driver when it has at most
-    ``MAX_HISTOGRAM_ROWS`` rows in all and summed with NumPy.  A larger one
-    stays a cached Spark table.
+    They come from the frequency histogram.  Its size has a bound: ``k``
+    different frequencies take at least ``k (k + 1) / 2`` invoices, so a
+    trillion invoices give under 1.5 million rows of two numbers.
     """
 
-    def __init__(self, rows: DataFrame, max_rows: int = MAX_HISTOGRAM_ROWS):
-        self.hist = rows.groupBy(GROUP, "x").agg(F.count("*").cast("double").alias("n_x"))
-        got = self.hist.limit(max_rows + 1).collect()
-        self.local = None
-        if len(got) <= max_rows:
-            by_group: dict = {}
-            for r in got:
-                by_group.setdefault(r[GROUP], []).append((r["x"], r["n_x"]))
-            self.local = {
-                k: (np.array([v[0] for v in vals], dtype=float), np.array([v[1] for v in vals], dtype=float))
-                for k, vals in by_group.items()
-            }
-        else:
-            self.hist = self.hist.persist()
+    def __init__(self, rows: DataFrame):
+        self.hist: dict = {}
+        for r in rows.groupBy(GROUP, "x").agg(F.sum("w").cast("double").alias("n_x")).toLocalIterator():
+            self.hist.setdefault(r[GROUP], []).append((r["x"], r["n_x"]))
+        self.hist = {k: np.array(pairs, dtype=float).T for k, pairs in self.hist.items()}
 
     def sums(self, key, terms) -> np.ndarray:
-        if self.local is not None:
-            xs, ns = self.local[key]
-            ll, grads = terms(xs, _ArrayMath)
-            return np.array([float(np.sum(ns * ll))] + [float(np.sum(ns * g)) for g in grads])
-        ll, grads = terms(F.col("x"), _ColumnMath)
-        part = self.hist.where(F.col(GROUP) == F.lit(key))
-        row = part.agg(F.sum(ll * F.col("n_x")), *[F.sum(g * F.col("n_x")) for g in grads]).first()
-        return np.array([float(v) for v in row])
+        xs, ns = self.hist[key]
+        ll, grads = terms(xs, _ArrayMath)
+        return np.array([float(np.sum(ns * part)) for part in (ll, *grads)])
+
 
-    def release(self) -> None:
-        if self.local is None:
-            self.hist.unpersist()
+def _in_waves(keys: list, size: int, start: Callable, evaluate: Callable) -> dict:
+    """Results of :func:`run_lockstep` for all ``keys``, at most ``WAVE`` of them at a time."""
+    results: dict = {}
+    for i in range(0, len(keys), WAVE):
+        results |= run_lockstep({k: start(np.zeros(size)) for k in keys[i : i + WAVE]}, evaluate)
+    return results
 
 
 def _objective(n: int, penalizer: float, theta: np.ndarray, sums: np.ndarray) -> tuple[float, np.ndarray]:
@@ -340,14 +328,14 @@ def _objective(n: int, penalizer: float, theta: np.ndarray, sums: np.ndarray) ->
 
 
 def _grouped_sums(rows: DataFrame, points: dict, names: tuple[str, ...], build) -> dict:
-    """One aggregate: per group, the sums of ``build(param columns)`` at that group's point."""
+    """One aggregate: per group, the sums of ``build(param columns)``, weighted by ``w``, at that group's point."""
     spark = rows.sparkSession
     keys = list(points)
     if len(keys) == 1:
         # One fit: the parameters are literals and the sums a global aggregate, no shuffle.
         (k,) = keys
         exprs = build(*[F.lit(float(v)) for v in np.exp(points[k])])
-        got = rows.where(F.col(GROUP) == F.lit(k)).agg(*[F.sum(e) for e in exprs]).first()
+        got = rows.where(F.col(GROUP) == F.lit(k)).agg(*[F.sum(e * F.col("w")) for e in exprs]).first()
         return {k: None if any(v is None for v in got) else np.array(list(got), dtype=float)}
     params = spark.createDataFrame(
         [(k, *[float(v) for v in np.exp(points[k])]) for k in keys],
@@ -355,7 +343,7 @@ def _grouped_sums(rows: DataFrame, points: dict, names: tuple[str, ...], build)
     )
     joined = rows.join(F.broadcast(params), GROUP)
     exprs = build(*[F.col(f"_{n}") for n in names])
-    out = joined.groupBy(GROUP).agg(*[F.sum(e).alias(f"_s{i}") for i, e in enumerate(exprs)]).collect()
+    out = joined.groupBy(GROUP).agg(*[F.sum(e * F.col("w")).alias(f"_s{i}") for i, e in enumerate(exprs)]).collect()
     got = {r[GROUP]: [r[f"_s{i}"] for i in range(len(exprs))] for r in out}
     return {k: (None if k not in got or any(v is None for v in got[k]) else np.array(got[k], dtype=float)) for k in keys}
 
@@ -378,8 +366,8 @@ def fit_purchase_models(
 
     ``penalizers`` maps a group to its penalty weight (or is one weight for
     all).  Each optimiser round is one Spark aggregate of the
-    recency-dependent term over the customers of every unfinished fit, plus
-    sums over the small frequency histogram.  Returns ``{group: model}``,
+    recency-dependent term over the grouped customers of every unfinished fit, plus sums
+    over the small frequency histogram.  Returns ``{group: model}``,
     where a fit that cannot run or does not converge maps to the error.
     """
     data = _with_group(customers, group)
@@ -403,8 +391,9 @@ def fit_purchase_models(
         (F.col(recency) / F.col("_scale")).alias("tx"),
         (F.col(tenure) / F.col("_scale")).alias("T"),
     )
+    grouped = scaled.groupBy(GROUP, "x", "tx", "T").agg(F.count("*").alias("w"))
     penalty = (lambda k: penalizers[k]) if isinstance(penalizers, dict) else (lambda k: float(penalizers))
-    with cached(scaled) as rows:
+    with cached(grouped) as rows:
         counts = _CountSums(rows)
 
         def evaluate(points: dict) -> dict:
@@ -426,10 +415,7 @@ def fit_purchase_models(
                 out[k] = _objective(int(checks[k]["n"]), penalty(k), theta, total)
             return out
 
-        try:
-            results = run_lockstep({k: bfgs_steps(np.zeros(4), gtol, max_iter) for k in scales}, evaluate)
-        finally:
-            counts.release()
+        results = _in_waves(list(scales), 4, lambda x: bfgs_steps(x, gtol, max_iter), evaluate)
     for k, (u, f, report) in results.items():
         if not report.converged:
             models[k] = ConvergenceError(f"BG/NBD fit did not converge: {report}")
@@ -521,7 +507,7 @@ def fit_spend_models(
     if not ok:
         return models
     prepared = data.where(F.col(GROUP).isin(ok)).select(
-        GROUP, F.col(frequency).cast("double").alias("x"), F.col(monetary).alias("m")
+        GROUP, F.col(frequency).cast("double").alias("x"), F.col(monetary).alias("m"), F.lit(1).alias("w")
     )
     penalty = (lambda k: penalizers[k]) if isinstance(penalizers, dict) else (lambda k: float(penalizers))
     with cached(prepared) as rows:
@@ -544,10 +530,7 @@ def fit_spend_models(
                 out[k] = _objective(int(checks[k]["n"]), penalty(k), theta, total)
             return out
 
-        try:
-            results = run_lockstep({k: bfgs_steps(np.zeros(3), gtol, max_iter) for k in ok}, evaluate)
-        finally:
-            counts.release()
+        results = _in_waves(ok, 3, lambda x: bfgs_steps(x, gtol, max_iter), evaluate)
     for k, (u, f, report) in results.items():
         if not report.converged:
             models[k] = ConvergenceError(f"Gamma-Gamma fit did not converge: {report}")

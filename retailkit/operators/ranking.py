@@ -3,21 +3,19 @@
 A window with ``orderBy`` and no ``partitionBy`` sends every row to a single
 task, and Spark's exact ``percentile`` keeps every distinct value in one
 aggregation buffer.  Both stop working long before the customer table of a
-large retailer.  The operators here split the ordered key space into range
-buckets instead:
-
-1. split points on the ordering key are taken from a bounded sample;
-2. each row gets its bucket from a balanced tree of comparisons with those
-   points (a plain ``CASE`` expression, so it stays in generated code);
-3. per-bucket row counts (one row per bucket) give each bucket's offset;
-4. ``row_number`` (or a running sum of counts) inside each bucket plus the
+large retailer.  The operators here use range partitions instead:
+
+1. rows are dealt to buckets by ranges of the ordering key, about
+   ``ROWS_PER_BUCKET`` rows each, so the number of buckets follows the rows;
+2. per-bucket row counts (one row per bucket) give each bucket's offset;
+3. ``row_number`` (or a running sum of counts) inside each bucket plus the
    offset is the exact global position.
 
-Split points only affect how evenly the work spreads, never the result.  The
-ordering key may be composite, so a value shared by a third of all rows is
-still cut across many buckets by its tie-breaker.  Quantiles first collapse
-rows to ``(value, count)`` pairs with a map-side partial aggregate, so a hot
-value costs one row, not millions.
+Where the ranges are cut only affects how evenly the work spreads, never the
+result.  The ordering key may be composite, so a value shared by a third of
+all rows is still cut across many buckets by its tie-breaker.  Quantiles first
+collapse rows to ``(value, count)`` pairs with a map-side partial aggregate,
+so a hot value costs one row, not millions.
 """
 
 from __future__ import annotations
@@ -28,71 +26,36 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import cached
+from ..session import cached, materialize
 
 # Rows a single bucket should hold; one task sorts one bucket.
 ROWS_PER_BUCKET = 2_000_000
-# Upper bound on the number of buckets, which bounds the size of the bucket
-# expression, the per-bucket count table and the sample the driver sorts.
-MAX_BUCKETS = 512
-# Sampled rows per bucket when choosing split points.
-SAMPLE_PER_BUCKET = 64
 
 
 class DuplicateEdgesError(ValueError):
     """Raised when quantile bin edges coincide, so the bins are not defined."""
 
 
-def _lex_less(keys: Sequence[Column], point: Sequence) -> Column:
-    """``keys < point`` in lexicographic order (keys must be non-null)."""
-    expr = None
-    for key, value in zip(reversed(keys), reversed(point)):
-        lit = F.lit(value)
-        expr = key < lit if expr is None else (key < lit) | ((key == lit) & expr)
-    return expr
-
-
-def bucket_of(keys: Sequence[Column], points: Sequence[Sequence]) -> Column:
-    """Number of split points that are ``<=`` the key: a bucket id in ``0..len(points)``.
+def in_buckets(df: DataFrame, keys: Sequence[str], rows: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> tuple[DataFrame, bool]:
+    """``df`` with ``_bucket``, which rises with ``keys``, and whether there are several buckets.
 
-    Built as a balanced tree of comparisons, so each row makes about
-    ``log2(len(points))`` of them.
+    Several buckets are written as a table, since the ranges are only fixed
+    for one run of the shuffle that makes them.
     """
+    buckets = math.ceil(rows / max(1, rows_per_bucket))
+    if buckets <= 1:
+        return df.withColumn("_bucket", F.lit(0)), False
+    return materialize(df.repartitionByRange(buckets, *keys).withColumn("_bucket", F.spark_partition_id())), True
 
-    def build(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(_lex_less(keys, points[mid]), build(lo, mid)).otherwise(build(mid + 1, hi))
-
-    return build(0, len(points))
-
-
-def bucket_count(rows: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
-    return max(1, min(MAX_BUCKETS, math.ceil(rows / max(1, rows_per_bucket))))
 
-
-def split_points(
-    df: DataFrame, keys: Sequence[str], rows: int, buckets: int, seed: int = 7
-) -> list[tuple]:
-    """``buckets - 1`` increasing split points on ``keys``, from a bounded sample.
-
-    At most ``SAMPLE_PER_BUCKET * buckets * 2`` sampled rows reach the driver.
-    """
-    if buckets <= 1 or rows == 0:
-        return []
-    fraction = min(1.0, SAMPLE_PER_BUCKET * buckets / rows)
-    cap = 2 * SAMPLE_PER_BUCKET * buckets
-    sample = [tuple(r) for r in df.select(*keys).sample(False, fraction, seed).limit(cap).collect()]
-    sample.sort()
-    points: list[tuple] = []
-    for i in range(1, buckets):
-        if not sample:
-            break
-        p = sample[min(len(sample) - 1, (i * len(sample)) // buckets)]
-        if not points or p > points[-1]:
-            points.append(p)
-    return points
+def with_offsets(bucketed: DataFrame, several: bool, count: Column, within: Sequence[str] = ()) -> DataFrame:
+    """Add ``_before``: the sum of ``count`` over all earlier buckets, for each value of ``within``."""
+    if not several:
+        return bucketed.withColumn("_before", F.lit(0).cast("long"))
+    keys = ["_bucket", *within]
+    before = Window.partitionBy(*within).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = bucketed.groupBy(*keys).agg(count.alias("_n"))  # one row per bucket and value
+    return bucketed.join(sizes.select(*keys, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before")), keys)
 
 
 def global_row_number(
@@ -105,27 +68,13 @@ def global_row_number(
     """Add ``rank_col``: the 1-based position of each row in ascending ``keys`` order.
 
     ``keys`` must be non-null and unique together (add a tie-breaker such as
-    the customer id).  ``df`` is read several times, so pass a materialized
-    table.  Costs one count (skipped when ``rows`` is given), one bounded
-    sample, one per-bucket count and one shuffle into range buckets; the
-    sample and the count are skipped when one bucket suffices.
+    the customer id).  ``df`` is read twice, so pass a materialized table.
     """
     rows = df.count() if rows is None else rows
-    buckets = bucket_count(rows, rows_per_bucket)
-    points = split_points(df, keys, rows, buckets)
-    key_cols = [F.col(k) for k in keys]
-    bucketed = df.withColumn("_bucket", bucket_of(key_cols, points))
-    sizes = {0: rows}
-    if points:
-        counted = bucketed.groupBy("_bucket").agg(F.count("*").alias("n")).collect()
-        sizes = {r["_bucket"]: r["n"] for r in counted}
-    offsets, running = [], 0
-    for b in range(len(points) + 1):
-        offsets.append(running)
-        running += sizes.get(b, 0)
-    offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col("_bucket") + 1)
-    window = Window.partitionBy("_bucket").orderBy(*key_cols)
-    return bucketed.withColumn(rank_col, offset + F.row_number().over(window)).drop("_bucket")
+    bucketed, several = in_buckets(df, keys, rows, rows_per_bucket)
+    placed = with_offsets(bucketed, several, F.count("*"))
+    window = Window.partitionBy("_bucket").orderBy(*keys)
+    return placed.withColumn(rank_col, F.col("_before") + F.row_number().over(window)).drop("_bucket", "_before")
 
 
 def value_counts_table(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -157,42 +106,20 @@ def _column_totals(counts: DataFrame) -> dict[str, int]:
 
 def _values_at(
     counts: DataFrame,
-    columns: Sequence[str],
     wanted: set[tuple[str, int]],
     rows_per_bucket: int,
 ) -> dict[tuple[str, int], float]:
     """Values at the wanted ``(column, position)`` pairs of a value-count table."""
     if not wanted:
         return {}
-    distinct = counts.count()
-    buckets = bucket_count(distinct, rows_per_bucket)
-    keys = ["column_name", "value"]
-    points = split_points(counts, keys, distinct, buckets)
-    bucketed = counts.withColumn("_bucket", bucket_of([F.col(k) for k in keys], points))
-    if points:
-        per_bucket = {
-            (r["_bucket"], r["column_name"]): r["n"]
-            for r in bucketed.groupBy("_bucket", "column_name").agg(F.sum("cnt").alias("n")).collect()
-        }
-    else:
-        per_bucket = {}
-    # Offset of each (bucket, column): values of that column in earlier buckets.
-    offsets: dict[tuple[int, str], int] = {}
-    for c in columns:
-        running = 0
-        for b in range(len(points) + 1):
-            offsets[(b, c)] = running
-            running += per_bucket.get((b, c), 0)
-    offset_map = F.create_map(
-        *[x for (b, c), o in offsets.items() for x in (F.lit(f"{b}|{c}"), F.lit(o).cast("long"))]
-    )
+    bucketed, several = in_buckets(counts, ["column_name", "value"], counts.count(), rows_per_bucket)
     window = (
         Window.partitionBy("_bucket", "column_name")
         .orderBy("value")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    key = F.concat_ws("|", F.col("_bucket").cast("string"), F.col("column_name"))
-    ranged = bucketed.withColumn("_end", offset_map[key] + F.sum("cnt").over(window)).withColumn(
+    placed = with_offsets(bucketed, several, F.sum("cnt"), ["column_name"])
+    ranged = placed.withColumn("_end", F.col("_before") + F.sum("cnt").over(window)).withColumn(
         "_start", F.col("_end") - F.col("cnt")
     )
     cond = F.lit(False)
@@ -224,7 +151,7 @@ def order_statistics(
         found = _column_totals(counts)
         totals = {c: found.get(c, 0) for c in columns}
         wanted = {(c, p) for c in columns for p in positions[c] if 0 <= p < totals[c]}
-        return totals, _values_at(counts, columns, wanted, rows_per_bucket)
+        return totals, _values_at(counts, wanted, rows_per_bucket)
 
 
 def interpolation_positions(n: int, probability: float) -> tuple[int, int, float]:
@@ -257,7 +184,7 @@ def exact_quantiles(
             for p in probabilities if n else ():
                 lo, hi, _ = interpolation_positions(n, p)
                 wanted.update({(c, lo), (c, hi)})
-        values = _values_at(counts, columns, wanted, rows_per_bucket)
+        values = _values_at(counts, wanted, rows_per_bucket)
     out: dict[str, dict] = {}
     for c in columns:
         n = totals.get(c, 0)

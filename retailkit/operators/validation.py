@@ -36,10 +36,3 @@ def validate_lines(lines: DataFrame, as_of: dt.datetime | str = DEFAULT_AS_OF) -
     rules = line_rules(as_of)
     counts = lines.agg(*[F.count_if(F.coalesce(cond, F.lit(False))).alias(name) for name, cond in rules.items()])
     return counts.unpivot([], list(rules), "rule", "violations")
-
-
-def write_validation_report(lines: DataFrame, data_path: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Write the report to ``<data_path>_validation`` (beside the data) and return it."""
-    report = validate_lines(lines, as_of)
-    report.coalesce(1).write.mode("overwrite").parquet(f"{data_path.rstrip('/')}_validation")
-    return report

@@ -12,7 +12,6 @@ parameters score without fitting.
 from __future__ import annotations
 
 import datetime as dt
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,8 +26,6 @@ from ..session import materialize, run_concurrently, values_of
 from ..sources import sinks
 from ..sources import tables as S
 
-log = logging.getLogger(__name__)
-
 # Model parameters for scoring without a fit, e.g. to compare runs or to
 # check the scoring formulas against published values.
 FIXED_PURCHASE = M.PurchaseModel(r=0.243, alpha=4.414, a=0.793, b=2.426)
@@ -58,10 +55,12 @@ def _clean_all(lines: DataFrame) -> DataFrame:
 
 
 def capping_report(clean: DataFrame, capped: DataFrame) -> DataFrame:
-    """Statistics of quantity and price before and after capping, one table."""
-    before = describe_numeric(clean, ["quantity", "price"]).withColumn("stage", F.lit("before"))
-    after = describe_numeric(capped, ["quantity", "price"]).withColumn("stage", F.lit("after"))
-    return before.unionByName(after)
+    """Statistics of the numeric columns before and after capping, one table."""
+    stages = [
+        describe_numeric(lines, ["quantity", "price", "customer_id"]).select(F.lit(stage).alias("stage"), "*")
+        for stage, lines in (("before", clean), ("after", capped))
+    ]
+    return stages[0].unionByName(stages[1])
 
 
 def customer_model_inputs(
@@ -192,12 +191,21 @@ def approx_outlier_fences_table(spark: SparkSession, folder: str) -> DataFrame:
     return fences_table(spark, approx_outlier_fences(clv_clean(_lines(spark, folder))))
 
 
-def capped_lines_table(spark: SparkSession, folder: str) -> DataFrame:
-    capped, fences = capped_lines(_lines(spark, folder))
-    log.info("fences: %s", fences)
+def capped_lines_table(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Capped lines; statistics before and after capping go to ``<out_dir>/capping_report``."""
+    lines = _lines(spark, folder)
+    capped, _ = capped_lines(lines)
+    out = sinks.output_folder(spark, "capped-lines", out_dir)
+    sinks.write_parquet(capping_report(clv_clean(lines), capped), f"{out}/capping_report")
     return capped
 
 
+def capping_report_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Statistics of the lifetime-value job's lines before and after capping."""
+    lines = _lines(spark, folder)
+    return capping_report(clv_clean(lines), capped_lines(lines)[0])
+
+
 def lifetime_metrics_table(spark: SparkSession, folder: str) -> DataFrame:
     capped, _ = capped_lines(_lines(spark, folder))
     return lifetime_metrics(capped)

@@ -149,5 +149,12 @@ def approx_monthly_customers(spark: SparkSession, folder: str) -> DataFrame:
     return P.monthly_customers(drop_cancellations(drop_incomplete(_lines(spark, folder))))
 
 
-def line_schema_validation(spark: SparkSession, folder: str) -> DataFrame:
-    return validate_lines(_lines(spark, folder))
+def line_schema_validation(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Lines that break each schema rule, written to ``<out_dir>/line_validation`` and read back.
+
+    Pass the folder of the data to keep the report beside it; by default a new
+    folder under the session's checkpoint folder is used.
+    """
+    path = f"{sinks.output_folder(spark, 'line-validation', out_dir)}/line_validation"
+    sinks.write_parquet(validate_lines(_lines(spark, folder)).coalesce(1), path)
+    return spark.read.parquet(path)

@@ -38,6 +38,7 @@ QUERIES = {
     "clv_clean_lines": lifetime.clv_clean_lines,
     "outlier_fences": lifetime.outlier_fences_table,
     "capped_lines": lifetime.capped_lines_table,
+    "capping_report": lifetime.capping_report_table,
     "lifetime_metrics": lifetime.lifetime_metrics_table,
     "clv_model_inputs": lifetime.clv_model_inputs,
     "rfm_customer_count": lifetime.rfm_customer_count,
