@@ -32,12 +32,15 @@ def learn_dictionaries(docs: DataFrame) -> dict[str, bytes]:
 
     A hash deals each language's rows over ``SAMPLE_TEXTS`` cells and the
     smallest hash of a cell is its sample, so large languages are not
-    gathered anywhere.
+    gathered anywhere.  The characters are taken from a hashed position, so a
+    header that many texts share does not fill the dictionary.
     """
+    spare = F.greatest(F.char_length("text") - SAMPLE_CHARS, F.lit(0)) + 1
+    piece = F.col("text").substr((F.pmod(F.xxhash64("doc_id", F.lit("piece")), spare) + 1).cast("int"), F.lit(SAMPLE_CHARS))
     rows = docs.where("lang is not null and text is not null").withColumn("h", F.xxhash64("doc_id"))
     cells = rows.groupBy("lang", F.pmod("h", F.lit(SAMPLE_TEXTS)).alias("cell")).agg(F.min("h").alias("h"))
     sample = (
-        rows.select("lang", "h", F.substring("text", 1, SAMPLE_CHARS).alias("text"))
+        rows.select("lang", "h", piece.alias("text"))
         .join(F.broadcast(cells.select("lang", "h")), ["lang", "h"])
         .groupBy("lang", "h")
         .agg(F.min("text").alias("text"))

@@ -161,3 +161,13 @@ def test_language_and_quality_of_odd_texts(spark):
     assert [r.l.lang_pred for r in found] == ["en", "de", "und", "und"]
     assert all(np.isfinite(quality.statistics(t)).all() for t in TEXTS)
     assert quality.isotonic(np.array([0.2, 0.1, 0.9]), np.ones(3)).tolist() == pytest.approx([0.15, 0.15, 0.9])
+
+
+def test_language_is_learned_behind_a_shared_header(spark):
+    header = "This made-up notice stands at the head of every text, whatever its language may be. " * 6
+    words = {"en": "the house and garden with a tree of my own", "de": "das haus und der garten mit einem baum für mich"}
+    rng = np.random.default_rng(7)
+    body = lambda lang: " ".join(rng.choice(words[lang].split(), 300))
+    rows = [(i, header + body(lang), lang) for i, lang in enumerate(["en", "de"] * 40)] + [(None, None, "en"), (99, "", "de")]
+    found = language_id.learn_dictionaries(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert all(found[lang].count(word) > 200 for lang, word in (("en", b" the "), ("de", b" das ")))
