@@ -4,8 +4,10 @@ A record file is a run of frames, each
 
     length   unsigned 64-bit, bytes of the payload
     check    unsigned 32-bit, masked crc32 of the length field
-    payload  a byte telling whether there is a document id, the id as a
-             signed 64-bit integer, then unsigned 32-bit token ids
+    payload  a byte telling whether there is a document id, a byte with the
+             size of a token id, the document id as a signed 64-bit integer,
+             then unsigned token ids: of 2 bytes if the vocabulary has no more
+             than 65,536 entries, else of 4
     check    unsigned 32-bit, masked crc32 of the payload
     newline  one byte
 
@@ -31,12 +33,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from retailkit.llm.common import CACHE_LIMIT, documents, new_folder, slices, stored, tokenizer_file
+from retailkit.llm.common import documents, new_folder, slices, stored, tokenizer_file
 from retailkit.llm.token_counts import byte_letters
 
-LENGTH, CHECK, HEAD = struct.Struct("<Q"), struct.Struct("<I"), struct.Struct("<?q")
+LENGTH, CHECK, HEAD = struct.Struct("<Q"), struct.Struct("<I"), struct.Struct("<?Bq")
 #: Bytes of text that a record file takes on average; files are read back whole.
 FILE_BYTES = 24 << 20
+#: Words whose ids a task keeps; a corpus has a long tail of rare words.
+WORDS = 1_000_000
 INDEX = "path string, offset long, bytes long, doc_id long, start long, n_tokens long, ids_crc32 long"
 
 
@@ -52,6 +56,7 @@ class WordEncoder(dict):
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.merges = self.tokenizer.model.tokenize
+        self.kind = "H" if self.tokenizer.get_vocab_size() <= 1 << 16 else "I"
         self.letters = {byte: letter for letter, byte in byte_letters().items()}
 
     def __missing__(self, word: str) -> bytes:
@@ -61,13 +66,13 @@ class WordEncoder(dict):
             return self[word[:-1]] + self[word[-1]]
         else:
             ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        packed = array("I", ids).tobytes()
+        packed = array(self.kind, ids).tobytes()
         if len(word) <= 64:
             self[word] = packed
         return packed
 
     def encode(self, text: str | None) -> bytes:
-        if len(self) > CACHE_LIMIT:
+        if len(self) > WORDS:
             self.clear()
         return b"".join(map(self.__getitem__, (text or "").replace("\n", " ").split(" ")))
 
@@ -83,9 +88,9 @@ def masked(data: bytes) -> bytes:
     return CHECK.pack((((crc >> 15) | (crc << 17)) + 0xA282EAD8) & 0xFFFFFFFF)
 
 
-def frame(doc_id: int | None, ids: bytes) -> bytes:
-    """One frame up to its newline, which the text writer adds."""
-    payload = HEAD.pack(doc_id is not None, doc_id or 0) + ids
+def frame(doc_id: int | None, ids: bytes, size: int) -> bytes:
+    """One frame up to its newline, which the text writer adds, with ids of ``size`` bytes."""
+    payload = HEAD.pack(doc_id is not None, size, doc_id or 0) + ids
     length = LENGTH.pack(len(payload))
     return length + masked(length) + payload + masked(payload)
 
@@ -100,21 +105,20 @@ def read_frame(data: bytes | memoryview, offset: int = 0) -> tuple[int | None, n
     payload = bytes(data[begin:end])
     if masked(payload) != data[end : end + 4] or data[end + 4 : end + 5] != b"\n":
         raise ValueError(f"damaged record at byte {offset}")
-    known, doc_id = HEAD.unpack_from(payload)
-    return (doc_id if known else None), np.frombuffer(payload, "<u4", offset=HEAD.size), end + 5
+    known, size, doc_id = HEAD.unpack_from(payload)
+    return (doc_id if known else None), np.frombuffer(payload, f"<u{size}", offset=HEAD.size).astype("<u4"), end + 5
 
 
 def frames(doc_id: Column, text: Column, path: str, end_id: int) -> Column:
     """One frame per document, from the vocabulary file at ``path``."""
-
-    end = CHECK.pack(end_id)
-
     @F.pandas_udf("binary")
     def framed(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        encode = encoder(path).encode
+        words = encoder(path)
+        end = array(words.kind, [end_id])
+        size, end = end.itemsize, end.tobytes()
         for keys, texts in batches:
             for some in slices(len(keys)):
-                yield pd.Series([frame(k and int(k), encode(t) + end) for k, t in zip(keys[some], texts[some])], dtype=object)
+                yield pd.Series([frame(k and int(k), words.encode(t) + end, size) for k, t in zip(keys[some], texts[some])], dtype=object)
 
     return framed(doc_id.cast("string"), text)
 

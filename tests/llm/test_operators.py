@@ -67,7 +67,7 @@ def test_words_equal_the_library():
     encoder = token_records.WordEncoder(path("word_bpe_49k.json"))
     for text in [*TEXTS, "µm ªb ÀÉ, ÿ. ß don't, x., 's. naïve. Ĳ ſ İ. İ, ΑΣ. e\u0301. \u0301, 1st. A.B,c"]:
         library = encoder.tokenizer.encode(text or "", add_special_tokens=False).ids
-        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == library
+        assert np.frombuffer(encoder.encode(text), "<u2").tolist() == library
 
 
 def test_simhash_components_equal_all_pairs(spark):
