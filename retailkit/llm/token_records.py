@@ -40,7 +40,7 @@ LENGTH, CHECK, HEAD = struct.Struct("<Q"), struct.Struct("<I"), struct.Struct("<
 #: Bytes of text that a record file takes on average; files are read back whole.
 FILE_BYTES = 24 << 20
 #: Words whose ids a task keeps; a corpus has a long tail of rare words.
-WORDS = 1_000_000
+WORDS = 700_000
 INDEX = "path string, offset long, bytes long, doc_id long, start long, n_tokens long, ids_crc32 long"
 
 
@@ -111,6 +111,7 @@ def read_frame(data: bytes | memoryview, offset: int = 0) -> tuple[int | None, n
 
 def frames(doc_id: Column, text: Column, path: str, end_id: int) -> Column:
     """One frame per document, from the vocabulary file at ``path``."""
+
     @F.pandas_udf("binary")
     def framed(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         words = encoder(path)
