@@ -31,7 +31,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.special import digamma, lgamma, np_digamma, np_lgamma, py_digamma
+from ..functions.special import digamma, lgamma, np_digamma, np_lgamma, py_digamma, py_lgamma
 from ..session import cached
 
 log = logging.getLogger(__name__)
@@ -561,7 +561,36 @@ def fit_spend_model(
 # ---------------------------------------------------------------- scoring
 
 SERIES_TOLERANCE = 1e-17
-MAX_SERIES_TERMS = 20_000
+#: Terms above which the series of expected purchases gives way to the integral.
+LONG_SERIES = 1_000
+
+
+def purchases_while_alive(k: Column, x: Column, model: PurchaseModel) -> Column:
+    """Expected purchases of a customer who is still active, over ``k`` times the exposure so far.
+
+    It is the mean of ``(1 - (1 + p k)^-(r+x)) / p`` for a dropout chance ``p``
+    with a Beta(a, b+x) distribution.  The trapezoid rule over the log odds of
+    ``p`` converges exponentially, whatever ``k``.  Beyond both ends the terms
+    are geometric, so their sums are added in closed form.
+    """
+    r, a, later = model.r, model.a, x + model.b
+    width = min(0.25, 0.5 / math.sqrt(a))
+    low = F.floor((-F.log1p(later + a) - F.log1p(k * (x + r)) - 38) / width).cast("int")
+    high = math.ceil((40 + math.log1p(a)) / width)
+    log_beta = lgamma(later) + py_lgamma(a) - lgamma(later + a)
+
+    def term(j: Column, log_beta: Column) -> Column:
+        y = j * width
+        tail = F.log1p(F.exp(-F.abs(y)))
+        log_p, log_rest = F.least(y, F.lit(0.0)) - tail, -F.greatest(y, F.lit(0.0)) - tail
+        value = -F.expm1(-(x + r) * F.log1p(F.exp(log_p) * k))
+        return F.exp(log_p * (a - 1) + log_rest * later + F.log(value) - log_beta) * width
+
+    def mean(log_beta: Column) -> Column:
+        inner = F.aggregate(F.sequence(low, F.lit(high)), F.lit(0.0), lambda total, j: total + term(j, log_beta))
+        return inner + term(low, log_beta) / math.expm1(a * width) + term(F.lit(high), log_beta) / F.expm1(later * width)
+
+    return F.transform(F.array(log_beta), mean)[0]
 
 
 def expected_purchases_expr(
@@ -577,8 +606,9 @@ def expected_purchases_expr(
     ``c = a+b+x-1`` and ``z = t/(alpha+T+t)``.  The series is evaluated in its
     Euler-transformed form ``(1-z)^(a-1) 2F1(a+b-1-r, a-1; c; z)``, which does
     not overflow for large frequencies, and with the factor ``1/(a-1)`` taken
-    into the series so that ``a`` near 1 is not a singularity.  ``D`` is
-    evaluated in log space.
+    into the series so that ``a`` near 1 is not a singularity.  Where ``z`` is
+    so near 1 that the series is long, :func:`purchases_while_alive` takes its
+    place.  ``D`` is evaluated in log space.
     """
     if t <= 0:
         return F.lit(0.0)
@@ -592,10 +622,9 @@ def expected_purchases_expr(
     log1mz = F.log1p(-z)
     a_prime = a + b - 1 - r
     extra = int(math.ceil(2 * max(abs(a), abs(a_prime), 1.0))) + 30
-    terms = F.least(
-        F.lit(MAX_SERIES_TERMS),
-        F.greatest(F.lit(10), F.ceil(F.lit(math.log(SERIES_TOLERANCE)) / F.log(z)) + extra),
-    ).cast("int")
+    needed = F.greatest(F.lit(10), F.ceil(F.lit(math.log(SERIES_TOLERANCE)) / -F.log1p((big_t + alpha) / t)) + extra)
+    long = needed > LONG_SERIES + extra
+    terms = F.when(long, 1).otherwise(needed).cast("int")
     first = F.lit(a_prime) * z / c
 
     def step(acc, j):
@@ -619,7 +648,7 @@ def expected_purchases_expr(
     )
     softplus = F.greatest(e, F.lit(0.0)) + F.log1p(F.exp(-F.abs(e)))
     inv_d = F.when(x > 0, F.exp(-softplus)).otherwise(F.lit(1.0))
-    return c * bracket * inv_d
+    return F.when(long, purchases_while_alive(F.lit(t) / (big_t + alpha), x, model)).otherwise(c * bracket) * inv_d
 
 
 def expected_average_profit_expr(

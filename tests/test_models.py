@@ -104,6 +104,28 @@ def _simulate_bgnbd(rng, n, r, alpha, a, b, horizon):
     return out
 
 
+@pytest.mark.parametrize("ratio", [3.0, 40.0, 300.0, 1e6, 1e12])
+def test_expected_purchases_over_long_horizons(spark, ratio):
+    """One repeat purchase, a = 2 and b = 1: the mean over the dropout chance has a closed form."""
+    n, t = 1.5, ratio * 30.0
+    first = (1 - (1 + ratio) ** (1 - n)) / (ratio * (n - 1))
+    second = ((1 - (1 + ratio) ** (2 - n)) / (ratio * (n - 2)) - first) / ratio
+    df = spark.createDataFrame([(1, 20.0, 20.0)], "frequency long, recency double, tenure double")
+    got = df.select(M.expected_purchases_expr(t, M.PurchaseModel(0.5, 10.0, 2.0, 1.0))).first()[0]
+    assert got == pytest.approx((3 - 6 * (first - second)) / 3, rel=1e-10)
+
+
+@pytest.mark.parametrize("a", [0.05, 0.4, 1.0, 3.0, 60.0])
+def test_series_and_integral_of_expected_purchases_agree(spark, monkeypatch, a):
+    rows = [(x, 15.0, float(tenure)) for x in (0, 1, 7, 900) for tenure in (15, 90)]
+    df = spark.createDataFrame(rows, "frequency long, recency double, tenure double")
+    model = M.PurchaseModel(0.7, 5.0, a, 1.3)
+    series = [r[0] for r in df.select(M.expected_purchases_expr(26.0, model)).collect()]
+    monkeypatch.setattr(M, "LONG_SERIES", -1000)
+    integral = [r[0] for r in df.select(M.expected_purchases_expr(26.0, model)).collect()]
+    assert integral == pytest.approx(series, rel=1e-9)
+
+
 def test_purchase_fit_recovers_parameters(spark):
     rng = np.random.default_rng(5)
     rows = _simulate_bgnbd(rng, 4000, 0.9, 5.0, 1.2, 3.0, 40.0)
