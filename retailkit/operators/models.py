@@ -651,6 +651,26 @@ def expected_purchases_expr(
     return F.when(long, purchases_while_alive(F.lit(t) / (big_t + alpha), x, model)).otherwise(c * bracket) * inv_d
 
 
+def alive_probability_expr(
+    model: PurchaseModel,
+    frequency: Column | str = "frequency",
+    recency: Column | str = "recency",
+    tenure: Column | str = "tenure",
+) -> Column:
+    """Chance that the customer still buys: ``1 / (1 + a/(b+x-1) ((alpha+T)/(alpha+t))^(r+x))``, and 1 without purchases.
+
+    The odds are taken in log space, so a frequent customer who stayed away
+    for long gives 0 instead of an overflow.
+    """
+    x = (F.col(frequency) if isinstance(frequency, str) else frequency).cast("double")
+    tx = F.col(recency) if isinstance(recency, str) else recency
+    big_t = F.col(tenure) if isinstance(tenure, str) else tenure
+    gone = math.log(model.a) - F.log(F.greatest(x, F.lit(1.0)) + (model.b - 1)) + (x + model.r) * (
+        F.log(big_t + model.alpha) - F.log(tx + model.alpha)
+    )
+    return F.when(x > 0, 1 / (1 + F.exp(F.least(gone, F.lit(700.0))))).otherwise(F.lit(1.0))
+
+
 def expected_average_profit_expr(
     model: SpendModel, frequency: Column | str = "frequency", monetary: Column | str = "monetary"
 ) -> Column:

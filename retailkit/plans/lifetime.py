@@ -73,6 +73,19 @@ def customer_model_inputs(
     return materialize(model_inputs(lifetime_metrics(capped, as_of)))
 
 
+def fit_models(
+    inputs: DataFrame, purchase_penalizer: float = PURCHASE_PENALIZER, spend_penalizer: float = SPEND_PENALIZER
+) -> tuple[M.PurchaseModel, M.SpendModel]:
+    """Both models fitted to the same customers, side by side."""
+    purchase, spend = values_of(
+        run_concurrently(
+            lambda: M.fit_purchase_model(inputs, purchase_penalizer),
+            lambda: M.fit_spend_model(inputs, spend_penalizer),
+        )
+    )
+    return purchase, spend
+
+
 def score_customers(
     inputs: DataFrame,
     purchase: M.PurchaseModel,
@@ -106,15 +119,7 @@ def clv_prediction(
 ) -> DataFrame:
     """Invoice lines to the scored customer table: one fit of each model for all columns."""
     inputs = customer_model_inputs(lines, as_of, country)
-    if models is None:
-        purchase, spend = values_of(
-            run_concurrently(
-                lambda: M.fit_purchase_model(inputs, purchase_penalizer),
-                lambda: M.fit_spend_model(inputs, spend_penalizer),
-            )
-        )
-    else:
-        purchase, spend = models
+    purchase, spend = models or fit_models(inputs, purchase_penalizer, spend_penalizer)
     scored = score_customers(inputs, purchase, spend, {"clv": months}, discount_rate)
     return scale_and_tier(scored).select(*C.CLV_COLUMNS)
 

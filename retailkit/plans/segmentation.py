@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..operators import rfm as R
 from ..operators.cleaning import rfm_clean
+from ..operators.clusters import customer_clusters as cluster
 from ..operators.ranking import ROWS_PER_BUCKET, exact_quantiles
 from ..sources import sinks
 from ..sources import tables as S
@@ -169,6 +170,18 @@ def loyal_customers_export(spark: SparkSession, folder: str, out_dir: str | None
     return spark.read.option("header", True).schema("loyal_customers long").csv(path)
 
 
+def customer_clusters(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Ten natural groups of customers beside their named segments.
+
+    The number of customers per segment and cluster goes to
+    ``<out_dir>/segment_clusters``.
+    """
+    out = sinks.output_folder(spark, "customer-clusters", out_dir)
+    found = cluster(_segmented(spark, folder)).select("customer_id", "segment", "cluster", "distance")
+    sinks.write_parquet(found.groupBy("segment", "cluster").agg(F.count("*").alias("customers")), f"{out}/segment_clusters")
+    return found
+
+
 # Rank accuracy of the approximate edges: each is within n / APPROX_ACCURACY
 # positions of the exact one.
 APPROX_ACCURACY = 10_000

@@ -68,6 +68,21 @@ WORKBOOK_SCHEMA = T.StructType(
     ]
 )
 
+# Results stored from a run of another model library.
+LIBRARY_PARAMETER_SCHEMA = T.StructType(
+    [
+        T.StructField("parameter", T.StringType(), False),
+        T.StructField("value", T.DoubleType(), False),
+    ]
+)
+
+LIBRARY_VALUE_SCHEMA = T.StructType(
+    [
+        T.StructField("customer_id", T.LongType(), False),
+        T.StructField("clv", T.DoubleType(), True),
+    ]
+)
+
 # Per-customer table of the segmentation job.
 RFM_METRICS_SCHEMA = T.StructType(
     [

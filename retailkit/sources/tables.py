@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from ..schema import (
     ARRIVING_SCHEMA,
+    LIBRARY_PARAMETER_SCHEMA,
+    LIBRARY_VALUE_SCHEMA,
     LINE_COLUMNS,
     LINE_SCHEMA,
     RULE_SCHEMA,
@@ -95,3 +97,13 @@ def snapshots(spark: SparkSession, folder: str) -> DataFrame:
 def workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """``workbooks`` of a table folder."""
     return read_workbook_files(spark, table_path(folder, "workbooks"))
+
+
+def library_parameters(spark: SparkSession, folder: str) -> DataFrame:
+    """``library_parameters`` of a table folder: model parameters stored from another library's run."""
+    return spark.read.schema(LIBRARY_PARAMETER_SCHEMA).parquet(table_path(folder, "library_parameters"))
+
+
+def library_values(spark: SparkSession, folder: str) -> DataFrame:
+    """``library_values`` of a table folder: lifetime values stored from the same run."""
+    return spark.read.schema(LIBRARY_VALUE_SCHEMA).parquet(table_path(folder, "library_values"))
