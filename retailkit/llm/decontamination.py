@@ -3,9 +3,10 @@
 An item of ``m`` distinct five-word shingles is contained in a document that
 holds at least 80% of them.  Such a document misses at most ``m / 5``, so
 among the item's ``m / 5 + 1`` smallest shingle hashes at least one occurs in
-it.  The sketch of an item therefore grows with its size class, the
-search loses nothing, and a document of any length is probed shingle by
-shingle.  Candidates are then checked on all shingles.
+it.  Items that may miss equally many shingles form a size class, and that
+number plus one is the length of their sketches.  Documents of any length are
+searched for the hashes of the sketches alone, which loses nothing.  Only the
+documents found this way are read again and checked on all shingles.
 
 Words are runs of letters and digits, in lower case; in scripts written
 without spaces each letter is a word.  An item of one to four words is a
@@ -49,17 +50,21 @@ def matches(docs: DataFrame, items: DataFrame, threshold: float = CONTAINED) ->
     sets = sets.select("item_key", F.size("words").alias("length"), F.array_sort(F.array_distinct(whole)).alias("item"))
     sets = stored(sets, "benchmark-items")
     short = sorted(r.length for r in sets.where(F.col("length").between(1, WORDS - 1)).select("length").distinct().collect())
-    kept = F.floor(F.size("item") * F.lit(1 - threshold) + 1e-9) + 1
-    members = sets.select("item_key", F.size("item").alias("n"), kept.alias("kept"), F.posexplode("item").alias("at", "shingle"))
-    members = stored(members.select("item_key", "n", "shingle", (F.col("at") < F.col("kept")).alias("sketched")), "benchmark-shingles")
+    missing = F.floor(F.size("item") * F.lit(1 - threshold) + 1e-9).alias("size_class")
+    members = sets.select("item_key", F.size("item").alias("n"), missing, F.posexplode("item").alias("at", "shingle"))
+    members = stored(members.select("item_key", "n", "shingle", (F.col("at") <= F.col("size_class")).alias("sketched")), "benchmark-shingles")
+    sketches = members.where("sketched")
 
-    # The documents are read once, for the shingles that any item has.
     doc = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
-    probes = with_words(docs.where("text is not null").select(doc.alias("doc"), "text"))
-    probes = probes.select("doc", F.explode(F.concat(*[shingles(n) for n in [WORDS, *short]])).alias("shingle"))
-    hits = stored(probes.join(members.select("shingle").distinct(), "shingle").distinct(), "benchmark-hits")
+    texts = docs.where("text is not null").select(doc.alias("doc"), "text")
 
-    candidates = hits.join(members.where("sketched"), "shingle").select("doc", "item_key", "n").distinct()
+    def holding(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+        probes = with_words(texts).select("doc", F.explode(F.concat(*[shingles(n) for n in [WORDS, *short]])).alias("shingle"))
+        return probes.join(wanted.select("shingle").distinct(), "shingle").distinct()
+
+    candidates = holding(texts, sketches).join(sketches, "shingle").select("doc", "item_key", "n").distinct()
+    candidates = stored(candidates, "benchmark-candidates")
+    hits = holding(texts.join(candidates.select("doc").distinct(), "doc", "left_semi"), members)
     checked = candidates.join(members.select("item_key", "shingle"), "item_key").join(hits, ["doc", "shingle"])
     shares = checked.groupBy("doc", "item_key", "n").agg((F.count("*") / F.col("n")).alias("containment"))
     return shares.where(F.col("containment") >= threshold).select("doc", "item_key", "containment")

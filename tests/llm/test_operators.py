@@ -171,3 +171,21 @@ def test_language_is_learned_behind_a_shared_header(spark):
     rows = [(i, header + body(lang), lang) for i, lang in enumerate(["en", "de"] * 40)] + [(None, None, "en"), (99, "", "de")]
     found = language_id.learn_dictionaries(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
     assert all(found[lang].count(word) > 200 for lang, word in (("en", b" the "), ("de", b" das ")))
+
+
+def test_items_of_every_size_are_found_down_to_the_threshold(spark):
+    rng = np.random.default_rng(12)
+    word = lambda: "w" + str(rng.integers(0, 10**6))
+    items = [(i, [word() for _ in range(n)]) for i, n in enumerate((5, 6, 9, 13, 14, 24, 60, 300))]
+    docs = []
+    for i, words in items:
+        for lost in range(0, len(words), max(1, len(words) // 12)):
+            docs.append([word() for _ in range(40)] + words[: len(words) - lost] + [word() for _ in range(400)])
+    docs += [docs[3], docs[3]]
+    runs = lambda words: {tuple(words[k : k + 5]) for k in range(len(words) - 4)}
+    want = {(d, i) for d, text in enumerate(docs) for i, words in items if len(runs(words) & runs(text)) >= 0.8 * len(runs(words))}
+    found = decontamination.contained_items(
+        spark.createDataFrame([(d, " ".join(t)) for d, t in enumerate(docs)] + [(None, " ".join(docs[0]))], "doc_id long, text string"),
+        spark.createDataFrame([(i, " ".join(w)) for i, w in items], "item_id long, text string"),
+    ).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == want | {(None, 0)} and len(want) > len(items)
