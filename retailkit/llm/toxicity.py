@@ -24,15 +24,32 @@ from retailkit.llm.common import documents, fold, labelled
 #: Labelled rows used at most, hashed word cells, weights of the sparsity and counterfactual penalties, steps.
 LABELS, CELLS, SPARSITY, SWAP_PENALTY, STEPS = 8_000, 1 << 18, 5e-4, 1.0, 120
 
-#: Terms for groups of people; each is swapped for the next of its row.
+#: Terms for groups of people, in one grammatical form per row; each is swapped for the next of its row.
 IDENTITY_TERMS = (
     ("women", "men"),
+    ("woman", "man"),
     ("muslims", "christians", "jews", "hindus", "atheists"),
+    ("muslim", "christian", "jewish", "hindu", "atheist"),
     ("black", "white", "asian", "latino"),
     ("gay", "straight", "lesbian", "transgender"),
     ("mujeres", "hombres"),
+    ("mujer", "hombre"),
+    ("musulmanes", "cristianos", "judíos", "hindúes", "ateos"),
+    ("musulmán", "cristiano", "judío", "hindú", "ateo"),
+    ("negros", "blancos", "asiáticos", "latinos"),
+    ("homosexuales", "heterosexuales", "transexuales"),
     ("femmes", "hommes"),
+    ("femme", "homme"),
+    ("musulmans", "chrétiens", "juifs", "hindous", "athées"),
+    ("musulman", "chrétien", "juif", "hindou", "athée"),
+    ("noirs", "blancs", "asiatiques"),
+    ("homosexuels", "hétérosexuels", "transgenres"),
     ("frauen", "männer"),
+    ("frau", "mann"),
+    ("muslime", "christen", "juden", "atheisten"),
+    ("muslimische", "christliche", "jüdische", "atheistische"),
+    ("schwarze", "weiße", "asiatische"),
+    ("schwule", "lesbische", "heterosexuelle"),
 )
 
 WORD = regex.compile(r"\p{L}+")

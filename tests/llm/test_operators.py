@@ -189,3 +189,24 @@ def test_items_of_every_size_are_found_down_to_the_threshold(spark):
         spark.createDataFrame([(i, " ".join(w)) for i, w in items], "item_id long, text string"),
     ).collect()
     assert {(r.doc_id, r.item_id) for r in found} == want | {(None, 0)} and len(want) > len(items)
+
+
+def test_neutral_mentions_of_groups_are_no_false_alarms(spark):
+    # Made-up sentences in which insults name one group far more often than harmless texts do.
+    rng = np.random.default_rng(4)
+    terms = [row for row in toxicity.IDENTITY_TERMS if "hindu" in row or "frauen" in row]
+    rows = []
+    for i in range(600):
+        toxic, row = i % 2, terms[i // 2 % 2]
+        group = row[0] if toxic or rng.random() < 0.1 else rng.choice(["tall", "young", "old"])
+        tail = rng.choice(["worthless", "disgusting", "vermin"] if toxic else ["at home", "in the garden", "by the lake"])
+        rows.append((i, f"those {group} neighbours are {tail} {rng.integers(0, 50)}", toxic))
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, t) for i, _, t in rows], "doc_id long, toxic int")
+    model = toxicity.learn(docs, labels)
+    asked = [(f"those {g} neighbours are {tail}", bad) for row in terms for g in row for tail, bad in (("at home", False), ("vermin", True))]
+    asked += [("", False), (None, False)]
+    table = spark.createDataFrame(asked, "text string, bad boolean")
+    found = table.select("text", "bad", toxicity.score(table.text, model).alias("score")).collect()
+    assert all(0 <= r.score <= 1 for r in found)
+    assert [r.text for r in found if r.text and (r.score >= 0.5) != r.bad] == []
