@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
+from retailkit.operators import profiling
 from retailkit.plans import profile
 from retailkit.plans import sql as Q
+from retailkit.schema import LINE_SCHEMA
 
 from .conftest import duck
 
@@ -46,3 +49,15 @@ def test_transaction_profile_sections(spark, mid_dir):
     assert set(got) == set(want)
     bad = [k for k in want if not _close(got[k], want[k])]
     assert not bad, [(k, got[k], want[k]) for k in bad[:5]]
+
+
+def test_repeated_lines_are_sought_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(profiling, "LINES_PER_TASK", 50)
+    when = dt.datetime(2011, 1, 1)
+    rows = [(str(i), "A", None, 1, when, 1.5, None, "UK") for i in range(300)] + [("7", "A", None, 1, when, 1.5, None, "UK")] * 3
+    rows += [("8", "A", None, 1, when, 1.5, None, "FR")]
+    report = profiling.repeated_line_report(spark.createDataFrame(rows, LINE_SCHEMA))
+    assert [tuple(r) for r in report.collect()] == [("UK", 3, 1)]
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    # Dealt once, before anything is combined.
+    assert "REPARTITION_BY_NUM" in plan and plan.count("hashpartitioning(_hash") == plan.count("REPARTITION_BY_NUM")
