@@ -10,11 +10,14 @@ units that lie below the lowest height reached after it.
 Heights are running sums and minima.  They are taken within one day of a
 stack first and then over its days, so a stack with most of the lines is
 still spread over many tasks.
+
+Most stacks have no cancellation, and their purchases stay whole.  A bitmap
+of the stacks with one keeps the others out of the shuffles.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import contains_marker
@@ -24,6 +27,20 @@ from ..session import materialize
 STACK = ("customer_id", "stock_code", "price")
 #: Order of events: at one time purchases come first, and the one taken back first comes last.
 TURN = ("invoice_ts", "reversal", "invoice", "quantity", "description", "country")
+#: Bits of the bitmap per cancellation, and bits at most (128 MB); fewer bits let more lines through, and lose none.
+BITS, MOST_BITS = 16, 1 << 30
+
+
+def with_reversals(moves: DataFrame, named: Column) -> DataFrame:
+    """Add ``concerned``: true for all ``named`` lines of stacks with a cancellation, and for few others."""
+    reversals = moves.where(named & F.col("reversal"))
+    bits = min(BITS * reversals.count() + 1, MOST_BITS)
+    place = F.pmod(F.xxhash64(*STACK), F.lit(bits))
+    block, bit = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+    marks = materialize(reversals.groupBy(block.alias("block")).agg(F.bitmap_construct_agg(bit).alias("marks")))
+    byte = F.conv(F.hex(F.substring("marks", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    marked = F.coalesce(F.getbit(byte, (bit % 8).cast("int")) == 1, F.lit(False))
+    return moves.join(F.broadcast(marks), block == F.col("block"), "left").select(*moves.columns, (named & marked).alias("concerned"))
 
 
 def stack_heights(events: DataFrame) -> DataFrame:
@@ -80,11 +97,12 @@ def net_purchases(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         named = named & F.col(column).isNotNull()
 
     kept = F.greatest(F.lit(0), F.col("lowest") - F.col("below"))
-    matched = stack_heights(moves.where(named)).select(
+    moves = with_reversals(moves, named)
+    matched = stack_heights(moves.where("concerned").drop("concerned")).select(
         *LINE_COLUMNS, "reversal", F.when(F.col("reversal"), F.col("missing")).otherwise(kept).alias("left_over")
     )
-    alone = moves.where(~named).withColumn("left_over", F.abs("quantity"))
-    done = materialize(matched.union(alone))
+    alone = moves.where(~F.col("concerned")).drop("concerned").withColumn("left_over", F.abs("quantity"))
+    done = materialize(matched).union(alone)
     purchases = done.where(~F.col("reversal")).select(
         *LINE_COLUMNS,
         (F.col("quantity") - F.col("left_over")).alias("cancelled_quantity"),

@@ -61,6 +61,16 @@ def test_cancelled_units_come_off_the_latest_purchase(spark, seed):
     assert all(0 < r.unmatched_quantity <= -r.quantity for r in found)
 
 
+def test_only_products_with_a_cancellation_are_stacked(spark, monkeypatch):
+    stacked, heights = [], netting.stack_heights
+    monkeypatch.setattr(netting, "stack_heights", lambda events: stacked.append(events.count()) or heights(events))
+    monkeypatch.setattr(netting, "BITS", 4096)
+    rows = [(str(i), "A", "x", 2, START, 1.5, i, "UK") for i in range(500)] + [("C1", "A", "x", -1, START, 1.5, 7, "UK")]
+    purchases, _ = netting.net_purchases(spark.createDataFrame(rows, LINE_SCHEMA))
+    assert {r.customer_id: r.net_quantity for r in purchases.collect()} == {i: 2 - (i == 7) for i in range(500)}
+    assert 2 <= stacked[0] < 20
+
+
 def test_unmatched_units_are_written(spark, small_dir, scratch):
     rows = behaviour.net_purchase_lines(spark, small_dir, scratch)
     assert rows.where("cancelled_quantity > 0").count() > 0
