@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from retailkit.operators import clusters
 from retailkit.operators import models as M
 from retailkit.operators.clusters import customer_clusters
 from retailkit.operators.revenue import revenue_bridge
@@ -148,6 +149,15 @@ def test_clusters_are_as_close_as_many_random_starts(spark):
     assert len({found[r[0]].cluster for r in rows[600:]} | {found[0].cluster}) == 1
 
 
+def test_starts_run_over_gathered_customers(spark):
+    spread = spark.range(40_000).select(*[(F.rand(i) * 2).alias(n) for i, n in enumerate(clusters.FEATURES)])
+    rows, _ = clusters.gathered(spread, 10)
+    assert rows.agg(F.sum("_weight")).first()[0] == 40_000 and rows.count() <= 8_000
+    # Too narrow for cells: every customer keeps a row.
+    narrow = spread.withColumns({n: F.col(n) / 100 for n in clusters.FEATURES})
+    assert clusters.gathered(narrow, 10)[0].count() == 40_000
+
+
 def test_clusters_of_equal_customers(spark):
     customers = spark.createDataFrame([(i, 3, 2, 5.0) for i in range(20)], "customer_id long, recency long, frequency long, monetary double")
     assert {(r.cluster, r.distance) for r in customer_clusters(customers).collect()} == {(1, 0.0)}
