@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
+import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from retailkit.llm import language_model
@@ -43,3 +45,27 @@ def test_model_without_training_texts(spark):
     rows = [(1, "only held out", True, None)]
     check_counts(rows, language_model.text_scores(spark.createDataFrame(rows, SCHEMA)).collect())
     assert language_model.text_scores(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_context_tells_words_of_one_class_apart(spark):
+    cycle = [w for w in (f"w{i}" for i in range(1000)) if zlib.crc32(w.encode()) % language_model.DIGIT == 3][:40]
+    rows = [(i, " ".join((cycle * 3)[i % 40 : i % 40 + 60]), i % 5 == 1, None) for i in range(400)]
+    rows.append((400, " ".join(f"other{i}" for i in range(4000)), False, None))
+    scores = language_model.text_scores(spark.createDataFrame(rows, SCHEMA)).collect()
+    check_counts(rows, scores)
+    held = [r for r in scores if r.held_out]
+    assert sum(r.score for r in held) > 0.5 * sum(r.base_score for r in held)
+
+
+def test_words_of_a_class_share_its_probability(spark):
+    counts = spark.createDataFrame([(f"w{i}", 1 + 5000 // (i + 1)) for i in range(3000)], "word string, c long")
+    words = language_model.vocabulary(counts, 3000)
+    classes = language_model.DIGIT**words.levels
+    model = language_model.WordSoftmax(words)
+    some = np.zeros(len(words.mass) // classes, language_model.TOKEN)
+    some["word"] = np.arange(len(some)) * classes + 5
+    assert np.allclose(np.exp(model.logs(some)), words.mass[some["word"]] / words.mass[some["word"]].sum(), rtol=1e-4)
+    for _ in range(20):
+        model.step(some[7:9])
+    shares = np.exp(model.logs(some))
+    assert shares[7:9].sum() > 0.5 and abs(shares.sum() - 1) < 1e-4
