net_purchase_lines: read the lines three times instead of six

Symptom: Netting cancellations scanned the invoice lines six times and sorted the same events again for each later step.
Evidence: 7.7 million lines gave 48.5 million rows read, and the plan held 15 exchanges and 16 windows; two stages shuffled the same 1.2 million events.
Fix: Cancellations are stored once and the lines are then read for purchases only. One row per product and day now gives both the starting and the lowest later stock height, so one join replaces two and the events are shuffled once.
Effect: at 1 GB of input CPU 1309 -> 904 s, shuffle 2.12 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 3.32 -> 2.13 GB, longest task 30 -> 22 s, peak JVM execution memory of a task 738 -> 520 MB; at 6 GB of input CPU 5682 -> 4248 s, shuffle 12.20 -> 5.37 GB, spill 0.00 -> 0.00 GB, read 20.02 -> 12.90 GB, longest task 22 -> 26 s, peak JVM execution memory of a task 654 -> 470 MB; with hot keys, at 1 GB of input CPU 1469 -> 1013 s, shuffle 2.62 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 3.73 -> 2.43 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 789 -> 554 MB.

@@ -12,7 +12,9 @@ stack first and then over its days, so a stack with most of the lines is
 still spread over many tasks.
 
 Most stacks have no cancellation, and their purchases stay whole.  A bitmap
-of the stacks with one keeps the others out of the shuffles.
+of the stacks with one keeps the others out of the shuffles.  Cancellations
+are few, so they are stored once, and the lines are then read for purchases
+only.
 """
 
 from __future__ import annotations
@@ -31,53 +33,59 @@ TURN = ("invoice_ts", "reversal", "invoice", "quantity", "description", "country
 BITS, MOST_BITS = 16, 1 << 30
 
 
-def with_reversals(moves: DataFrame, named: Column) -> DataFrame:
-    """Add ``concerned``: true for all ``named`` lines of stacks with a cancellation, and for few others."""
-    reversals = moves.where(named & F.col("reversal"))
+def with_reversals(purchases: DataFrame, reversals: DataFrame, named: Column) -> DataFrame:
+    """Add ``concerned``: true for all ``named`` purchases of stacks with one of the ``reversals``, and for few others."""
     bits = min(BITS * reversals.count() + 1, MOST_BITS)
     place = F.pmod(F.xxhash64(*STACK), F.lit(bits))
     block, bit = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
     marks = materialize(reversals.groupBy(block.alias("block")).agg(F.bitmap_construct_agg(bit).alias("marks")))
     byte = F.conv(F.hex(F.substring("marks", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
     marked = F.coalesce(F.getbit(byte, (bit % 8).cast("int")) == 1, F.lit(False))
-    return moves.join(F.broadcast(marks), block == F.col("block"), "left").select(*moves.columns, (named & marked).alias("concerned"))
+    joined = purchases.join(F.broadcast(marks), block == F.col("block"), "left")
+    return joined.select(*purchases.columns, (named & marked).alias("concerned"))
 
 
 def stack_heights(events: DataFrame) -> DataFrame:
     """Add ``below`` (units under each event), ``lowest`` (least height from it on) and ``missing`` units.
 
     ``events`` holds the line columns and ``reversal``; the quantities of reversals are negative.
+
+    A height that starts at ``h`` and never falls below zero is at least
+    ``max(0, h + m)``, where ``m`` is the lowest plain running sum from there
+    on.  So one row per stack and day tells all that its other days need.
     """
     day = [*STACK, "day"]
     first, last, here = Window.unboundedPreceding, -1, Window.currentRow
     turns = Window.partitionBy(*day).orderBy(*TURN)
-    by_turn = Window.partitionBy(*day).orderBy("turn")
     within = (
         events.withColumn("day", F.to_date("invoice_ts"))
+        # Joining on the day implies this for one of the two uses below; said here, both share one shuffle.
+        .where(F.col("day").isNotNull())
         .withColumn("turn", F.row_number().over(turns))
-        .withColumn("inside", F.sum("quantity").over(by_turn.rowsBetween(first, here)))
-        .withColumn("least_inside", F.min("inside").over(by_turn.rowsBetween(first, last)))
+        .withColumn("closing", F.lead("reversal").over(turns).isNull())
+        .withColumn("inside", F.sum("quantity").over(turns.rowsBetween(first, here)))
+        .withColumn("least_inside", F.min("inside").over(turns.rowsBetween(first, last)))
     )
     earlier = Window.partitionBy(*STACK).orderBy("day").rowsBetween(first, last)
+    later = Window.partitionBy(*STACK).orderBy(F.desc("day")).rowsBetween(first, last)
     days = (
-        within.groupBy(*day)
-        .agg(F.sum("quantity").alias("total"), F.min("inside").alias("least"))
+        within.where("closing")
+        .select(*day, F.col("inside").alias("total"), F.least("inside", "least_inside").alias("least"))
         .withColumn("base", F.coalesce(F.sum("total").over(earlier), F.lit(0)))
-        .withColumn("floor", F.least(F.lit(0), F.min(F.col("base") + F.col("least")).over(earlier)))
+        # The plain running sum may fall below zero; its lowest value so far is what the stack was short of.
+        .withColumn("start", F.col("base") - F.least(F.lit(0), F.min(F.col("base") + F.col("least")).over(earlier)))
+        .withColumn("least_later", F.min(F.greatest(F.lit(0), F.col("start") + F.col("least"))).over(later))
     )
-    # The plain running sum may fall below zero; its lowest value so far is what the stack was short of.
-    total = F.col("base") + F.col("inside")
-    levels = (
-        within.join(days.select(*day, "base", "floor"), day)
-        .withColumn("floor", F.least("floor", F.col("base") + F.col("least_inside")))
-        .withColumn("height", total - F.least("floor", total))
-        .withColumn("below", total - F.col("quantity") - F.col("floor"))
-        .withColumn("missing", F.greatest(F.lit(0), F.col("floor") - total))
-    )
-    later = Window.partitionBy(*STACK).orderBy(F.desc("day")).rowsBetween(first, last)
-    after = levels.groupBy(*day).agg(F.min("height").alias("least")).select(*day, F.min("least").over(later).alias("least_later"))
     rest = Window.partitionBy(*day).orderBy(F.desc("turn")).rowsBetween(first, here)
-    return levels.join(after, day).withColumn("lowest", F.least("least_later", F.min("height").over(rest)))
+    after = F.col("below") + F.col("quantity")
+    return (
+        within.withColumn("least_on", F.min("inside").over(rest))
+        .join(days.select(*day, "start", "least_later"), day)
+        .withColumn("below", F.col("inside") - F.col("quantity") + F.greatest("start", -F.col("least_inside")))
+        .withColumn("missing", F.greatest(F.lit(0), -after))
+        .withColumn("height", F.greatest(F.lit(0), after))
+        .withColumn("lowest", F.least("least_later", F.greatest(F.lit(0), F.col("height") + F.col("least_on") - F.col("inside"))))
+    )
 
 
 def net_purchases(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -90,23 +98,26 @@ def net_purchases(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     matched: such a purchase stays whole, such a cancellation is unmatched.
     """
     cancelled = contains_marker("invoice", "C")
-    moves = lines.where((cancelled & (F.col("quantity") < 0)) | (~cancelled & (F.col("quantity") > 0)))
-    moves = moves.select(*LINE_COLUMNS, (F.col("quantity") < 0).alias("reversal"))
     named = F.lit(True)
     for column in (*STACK, "invoice_ts"):
         named = named & F.col(column).isNotNull()
 
+    reversals = materialize(lines.where(cancelled & (F.col("quantity") < 0)).select(*LINE_COLUMNS))
+    purchases = with_reversals(lines.where(~cancelled & (F.col("quantity") > 0)).select(*LINE_COLUMNS), reversals.where(named), named)
+    events = purchases.where("concerned").select(*LINE_COLUMNS, F.lit(False).alias("reversal")).union(
+        reversals.where(named).select(*LINE_COLUMNS, F.lit(True))
+    )
     kept = F.greatest(F.lit(0), F.col("lowest") - F.col("below"))
-    moves = with_reversals(moves, named)
-    matched = stack_heights(moves.where("concerned").drop("concerned")).select(
-        *LINE_COLUMNS, "reversal", F.when(F.col("reversal"), F.col("missing")).otherwise(kept).alias("left_over")
+    matched = materialize(
+        stack_heights(events).select(*LINE_COLUMNS, "reversal", F.when(F.col("reversal"), F.col("missing")).otherwise(kept).alias("left_over"))
+    )
+    bought = matched.where(~F.col("reversal")).select(*LINE_COLUMNS, "left_over").union(
+        purchases.where(~F.col("concerned")).select(*LINE_COLUMNS, "quantity")
+    )
+    unmatched = matched.where(F.col("reversal") & (F.col("left_over") > 0)).select(*LINE_COLUMNS, "left_over").union(
+        reversals.where(~named).select(*LINE_COLUMNS, -F.col("quantity"))
     )
-    alone = moves.where(~F.col("concerned")).drop("concerned").withColumn("left_over", F.abs("quantity"))
-    done = materialize(matched).union(alone)
-    purchases = done.where(~F.col("reversal")).select(
-        *LINE_COLUMNS,
-        (F.col("quantity") - F.col("left_over")).alias("cancelled_quantity"),
-        F.col("left_over").alias("net_quantity"),
+    return (
+        bought.select(*LINE_COLUMNS, (F.col("quantity") - F.col("left_over")).alias("cancelled_quantity"), F.col("left_over").alias("net_quantity")),
+        unmatched.select(*LINE_COLUMNS, F.col("left_over").alias("unmatched_quantity")),
     )
-    unmatched = done.where(F.col("reversal") & (F.col("left_over") > 0))
-    return purchases, unmatched.select(*LINE_COLUMNS, F.col("left_over").alias("unmatched_quantity"))

@@ -71,6 +71,31 @@ def test_only_products_with_a_cancellation_are_stacked(spark, monkeypatch):
     assert 2 <= stacked[0] < 20
 
 
+def test_lines_without_a_key_are_never_matched(spark):
+    whole = [("1", "A", "x", 4, START, 1.5, 1, "UK"), ("1", None, "x", 4, START, 1.5, 1, "UK"), ("1", "A", "x", 4, None, 1.5, 1, "UK")]
+    keyless = [("C1", *r) for r in [("A", "x", -1, None, 1.5, 1, "UK"), (None, "x", -2, START, 1.5, 1, "UK"), ("A", "x", -3, START, None, 1, "UK"), ("A", "x", -3, START, 1.5, None, "UK")]]
+    rows = [*whole, *keyless, keyless[0], ("C2", "A", "x", -5, START, 1.5, 1, "UK")]
+    purchases, unmatched = netting.net_purchases(spark.createDataFrame(rows, LINE_SCHEMA))
+    assert Counter(map(tuple, purchases.collect())) == Counter([(*whole[0], 4, 0), (*whole[1], 0, 4), (*whole[2], 0, 4)])
+    assert Counter(map(tuple, unmatched.collect())) == Counter([*((*r, -r[3]) for r in [*keyless, keyless[0]]), (*rows[-1], 1)])
+
+
+def test_lines_are_read_once_for_each_part_of_the_netting(spark, scratch):
+    """Once for the cancellations, once for the purchases they may concern, once for all other purchases."""
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    rows = [(str(i), "A", "x", 2, START, 1.5, i % 50, "UK") for i in range(200)] + [("C1", "A", "x", -3, START, 1.5, 7, "UK")]
+    purchases, unmatched = netting.net_purchases(spark.createDataFrame(rows, LINE_SCHEMA).mapInArrow(counted, LINE_SCHEMA))
+    unmatched.write.parquet(f"{scratch}/unmatched")
+    purchases.write.parquet(f"{scratch}/purchases")
+    assert seen.value <= 3 * len(rows)
+
+
 def test_unmatched_units_are_written(spark, small_dir, scratch):
     rows = behaviour.net_purchase_lines(spark, small_dir, scratch)
     assert rows.where("cancelled_quantity > 0").count() > 0
